@@ -8,7 +8,10 @@ k columns is one scan and one tiny shuffle, not k actions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,30 +74,81 @@ def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[st
     return agg.select(*keys, F.inline(F.array(*structs)))
 
 
+def _moment_sums(cols: Sequence[str], centres: Sequence[float]):
+    """Per-batch pairwise-complete moment sums of centred columns."""
+    k = len(cols)
+    ia, ib = np.triu_indices(k)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[list(cols)].to_numpy(dtype=np.float64, na_value=np.nan) - np.asarray(centres)
+            m = ~np.isnan(x)
+            x = np.where(m, x, 0.0)
+            mf = m.astype(np.float64)
+            n = mf.T @ mf
+            sx = x.T @ mf
+            sxx = (x * x).T @ mf
+            sxy = x.T @ x
+            yield pd.DataFrame(
+                {
+                    "a": ia.astype(np.int32),
+                    "b": ib.astype(np.int32),
+                    "n": n[ia, ib].round().astype(np.int64),
+                    "sa": sx[ia, ib],
+                    "sb": sx.T[ia, ib],
+                    "saa": sxx[ia, ib],
+                    "sbb": sxx.T[ia, ib],
+                    "sab": sxy[ia, ib],
+                }
+            )
+
+    return run
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """All ordered pairs ``(col_a, col_b, n, corr)``, diagonal included.
 
-    Only the upper triangle is aggregated; the lower one is its mirror.
+    Each task reduces its rows to pairwise-complete moment sums of the
+    columns (a few matrix products over an Arrow batch); Spark adds the
+    per-task sums, so only k*(k+1)/2 small rows per batch are shuffled
+    whatever the row count. Columns are centred on their overall means
+    (one prior aggregate) so the sums do not lose precision. Only the upper
+    triangle is computed; the lower one is its mirror.
     """
-    vals = {c: present(df, c) for c in cols}
-    aggs: list[Column] = []
-    structs: list[Column] = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            tag = f"{i}_{j}"
-            aggs += pearson_parts(vals[b], vals[a], tag)
-            r = pearson_value(tag, diagonal=(i == j))
-            for ca, cb in {(a, b), (b, a)}:
-                structs.append(
-                    F.struct(
-                        F.lit(ca).alias("col_a"),
-                        F.lit(cb).alias("col_b"),
-                        F.col(f"n_{tag}").alias("n"),
-                        r.alias("corr"),
-                    )
-                )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    vals = [present(df, c).alias(f"v{i}") for i, c in enumerate(cols)]
+    narrow = df.select(*vals)
+    means = narrow.agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
+    centres = [float(v) if v is not None else 0.0 for v in means]
+    names = [f"v{i}" for i in range(len(cols))]
+    sums = narrow.mapInPandas(
+        _moment_sums(names, centres),
+        "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double",
+    )
+    tot = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    cab = F.col("sab") - F.col("sa") * F.col("sb") / n
+    # A variance that is zero up to rounding of the sums counts as zero.
+    ok = (n >= 2) & (va > F.col("saa") * 1e-12) & (vb > F.col("sbb") * 1e-12)
+    r = F.when(
+        ok,
+        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(va * vb)))
+        ),
+    )
+    pairs = tot.select("a", "b", "n", r.alias("corr"))
+    mirrored = pairs.unionByName(
+        pairs.where(F.col("a") != F.col("b")).select(
+            F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr"
+        )
+    )
+    lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, name string")
+    la = F.broadcast(lookup.select(F.col("i").alias("a"), F.col("name").alias("col_a")))
+    lb = F.broadcast(lookup.select(F.col("i").alias("b"), F.col("name").alias("col_b")))
+    return mirrored.join(la, "a").join(lb, "b").select("col_a", "col_b", "n", "corr")
 
 
 def linear_trend(df: DataFrame, key: str, y: str, x: str) -> DataFrame:
