@@ -121,3 +121,105 @@ def area_reference_check(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     return used.join(areas(spark, base).select("area_code"), "area_code", "left_anti")
+
+
+def year_status_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: zero-filled life expectancy summed per canonical status,
+    beside the yearly and the overall mean (one scan, one small shuffle)."""
+    df = panel(spark, base).where(F.col(YEAR).isNotNull())
+    life = filled(LABEL)
+    per = df.groupBy(YEAR).agg(
+        F.sum(F.when(F.col("status") == "Developed", life)).alias("life_sum_developed"),
+        F.sum(F.when(F.col("status") == "Developing", life)).alias("life_sum_developing"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(life).alias("s"),
+    )
+    from pyspark.sql import Window
+
+    whole = Window.partitionBy()
+    return per.select(
+        YEAR,
+        "life_sum_developed",
+        "life_sum_developing",
+        "n_rows",
+        (F.col("s") / F.col("n_rows")).alias("mean_life"),
+        (F.sum("s").over(whole) / F.sum("n_rows").over(whole)).alias("overall_mean"),
+    )
+
+
+def pivot_sum_by_status_code(spark: SparkSession, base: str) -> DataFrame:
+    """Summed life expectancy per (year, status code) of the model-ready table.
+
+    This long form is the pivot table before spreading; ``spread_by_code``
+    gives the wide form.
+    """
+    df = model_table(panel(spark, base)).where(F.col("status_code").isNotNull())
+    return df.groupBy(YEAR, "status_code").agg(
+        F.sum(LABEL).alias("life_sum"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def spread_by_code(long: DataFrame) -> DataFrame:
+    """Wide pivot: one row per year, one ``life_sum`` column per status code."""
+    return long.groupBy(YEAR).pivot("status_code").agg(F.first("life_sum"))
+
+
+def region_year_life_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Mean life expectancy per region and year, through the country list."""
+    listed = F.broadcast(countries(spark, base).select("country", "region"))
+    df = panel(spark, base).where(F.col(YEAR).isNotNull()).join(listed, "country")
+    v = S.present(df, LABEL)
+    return df.groupBy("region", YEAR).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_valid"), F.avg(v).alias("mean_life")
+    )
+
+
+def area_type_life_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Mean life expectancy by area type and stored status, through the registry."""
+    registry = areas(spark, base).select("area_code", "area_type")
+    df = panel(spark, base).where(F.col("area_code").isNotNull()).join(registry, "area_code")
+    v = S.present(df, LABEL)
+    return df.groupBy("area_type", "status").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_valid"), F.avg(v).alias("mean_life")
+    )
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """How late records arrive after the end of the year they describe.
+
+    The delay is whole days from 1 January of the next year. The exact lower
+    median comes from per-(year, delay) counts and a running total per year,
+    so a year never has to hold its rows in one task, only its distinct
+    delays.
+    """
+    from pyspark.sql import Window
+
+    df = panel(spark, base).where(F.col(YEAR).isNotNull())
+    start = F.make_date(F.col(YEAR) + 1, F.lit(1), F.lit(1))
+    delay = F.datediff(F.to_date("received_at"), start)
+    counts = df.groupBy(YEAR, delay.alias("d")).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(YEAR).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_year = Window.partitionBy(YEAR)
+    ranked = counts.select(
+        YEAR, "d", "c", F.sum("c").over(running).alias("cum"), F.sum("c").over(per_year).alias("n")
+    )
+    return ranked.groupBy(YEAR).agg(
+        F.max("n").alias("n_rows"),
+        F.sum(F.when(F.col("d") >= 365, F.col("c")).otherwise(F.lit(0))).alias("n_late"),
+        F.max("d").cast("int").alias("max_delay_days"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") / 2), F.col("d"))).cast("int").alias("median_delay_days"),
+    )
+
+
+def profile_panel(spark: SparkSession, base: str) -> DataFrame:
+    """One profile row per panel column: position, type, present and missing
+    counts, summary statistics and the correlation with life expectancy."""
+    from vitalspark.operators import profile as P
+
+    df = panel(spark, base)
+    shape = P.column_profile(df)
+    stats = P.describe_columns(df).drop("n")
+    corr = S.corr_with(df, LABEL, numeric_names(df, ["record_id"])).select(
+        "col_name", F.col("corr").alias("corr_with_life")
+    )
+    return shape.join(stats, "col_name", "left").join(corr, "col_name", "left").orderBy("ordinal")
