@@ -22,8 +22,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -44,11 +42,20 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.format("csv")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .mode("errorifexists")
         .save(path)
     )
 
 
+# On reading, the parser maps an unquoted empty field to the null marker and a
+# quoted empty field ("") to the empty value. A marker no text field holds (a
+# NUL character) keeps the two apart: only unquoted empty fields become NULL.
+READ_NULL_MARKER = "\u0000"
+READ_OPTIONS = {"nullValue": READ_NULL_MARKER, "emptyValue": ""}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -62,7 +69,7 @@ def read_csv(
     exactly as in the header. ``drop_index`` removes an unnamed row-index
     column ``_c0`` when the files carry one.
     """
-    reader = spark.read.format("csv").options(**CSV_OPTIONS)
+    reader = spark.read.format("csv").options(**CSV_OPTIONS).options(**READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -87,6 +94,7 @@ def read_csv_with_quarantine(
     df = (
         spark.read.format("csv")
         .options(**CSV_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
         .schema(parse_schema)
