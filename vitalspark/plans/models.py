@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import regression as R
 from vitalspark.operators.stats import bin_index
-from vitalspark.plans.prepare import FEATURES, LABEL, LABELS, LOG_LABEL, STATUS_CODE, model_table
+from vitalspark.operators.clean import fit_labels
+from vitalspark.plans.prepare import FEATURES, LABEL, LABELS, LOG_LABEL, STATUS, STATUS_CODE, model_table
 from vitalspark.session import new_run_dir
 from vitalspark.sources.tables import panel
 
@@ -190,6 +191,16 @@ def lasso_regularization_path(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def ridge_and_dictionary(spark: SparkSession, base: str) -> tuple[R.Fit, DataFrame]:
+    """The ridge fit of life expectancy and the status dictionary it was
+    trained with, for scoring rows that arrive later."""
+    rows = model_rows(spark, base)
+    ridge = next(p for p in R.PENALTIES if p.name == "ridge")
+    (fit,) = fitted(rows, [LABEL], [ridge])
+    dictionary = fit_labels(panel(spark, base), STATUS, STATUS_CODE)
+    return fit, dictionary
+
+
 def score_all_rows(spark: SparkSession, base: str) -> DataFrame:
     """Ridge predictions for every model row, written as a table and read back."""
     rows = model_rows(spark, base)
