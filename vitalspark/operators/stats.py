@@ -203,18 +203,45 @@ def approx_distinct(df: DataFrame, key: str, value: str, out: str, rsd: float =
 
 
 def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Equal-width bin of ``v`` over [lo, hi]; the top bin holds ``hi``."""
+    """Equal-width bin of ``v`` over [lo, hi]; the top bin holds ``hi``; NULL stays NULL.
+
+    ``least`` skips NULL arguments, so a NULL value is guarded explicitly.
+    """
     w = (hi - lo) / F.lit(bins)
-    return F.least(F.floor((v - lo) / w).cast("int"), F.lit(bins - 1))
+    return F.when(v.isNotNull(), F.least(F.floor((v - lo) / w).cast("int"), F.lit(bins - 1)))
+
+
+def _cell_counts(k: int, bins: int):
+    """Per-batch joint bin counts of every column pair of ``k`` bin columns."""
+    ia, ib = np.triu_indices(k, 1)
+    cells = bins * bins
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            b = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            out = []
+            for p, (i, j) in enumerate(zip(ia, ib)):
+                both = ~(np.isnan(b[:, i]) | np.isnan(b[:, j]))
+                code = (b[both, i] * bins + b[both, j]).astype(np.int64)
+                n = np.bincount(code, minlength=cells)
+                nz = np.nonzero(n)[0]
+                out.append(pd.DataFrame({"pair": p, "cell": nz.astype(np.int32), "n": n[nz]}))
+            yield pd.concat(out, ignore_index=True)
+
+    return run
 
 
 def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Joint bin counts of every column pair (``col_a`` before ``col_b``).
 
     Each column is binned over its own range, found in one aggregate whose
-    single row is broadcast back. Every row then emits one cell code per
-    pair, which a partial aggregate counts, so only non-empty cells are
-    shuffled (at most pairs * bins^2 per task). NULL values are skipped.
+    single row is broadcast back, so the bin of every value is computed in
+    the JVM. Each task then counts the cells of all pairs of its Arrow
+    batches with vectorised bincounts and emits only non-empty cells (at
+    most pairs * bins^2 rows per batch); Spark adds the per-task counts.
+    NULL values are skipped pair by pair.
     """
     vals = {c: present(df, c) for c in cols}
     bounds = []
@@ -237,30 +264,17 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
             for i in range(len(cols))
         ]
     )
-    cells = []
-    pairs = []
-    k = len(cols)
-    for i in range(k):
-        for j in range(i + 1, k):
-            p = len(pairs)
-            pairs.append((p, cols[i], cols[j]))
-            cells.append(F.lit(p * bins * bins) + F.col(f"b{i}") * bins + F.col(f"b{j}"))
     counted = (
-        binned.select(F.explode(F.array(*cells)).alias("cell"))
-        .where(F.col("cell").isNotNull())
-        .groupBy("cell")
-        .agg(F.count(F.lit(1)).alias("n"))
+        binned.mapInPandas(_cell_counts(len(cols), bins), "pair int, cell int, n long")
+        .groupBy("pair", "cell")
+        .agg(F.sum("n").alias("n"))
     )
+    pairs = [(p, cols[i], cols[j]) for p, (i, j) in enumerate(zip(*np.triu_indices(len(cols), 1)))]
     names = df.sparkSession.createDataFrame(pairs, "pair int, col_a string, col_b string")
-    pair = (F.col("cell") / (bins * bins)).cast("int")
-    return (
-        counted.withColumn("pair", pair)
-        .join(F.broadcast(names), "pair")
-        .select(
-            "col_a",
-            "col_b",
-            ((F.col("cell") % (bins * bins)) / bins).cast("int").alias("bin_a"),
-            (F.col("cell") % bins).cast("int").alias("bin_b"),
-            "n",
-        )
+    return counted.join(F.broadcast(names), "pair").select(
+        "col_a",
+        "col_b",
+        (F.col("cell") / bins).cast("int").alias("bin_a"),
+        (F.col("cell") % bins).cast("int").alias("bin_b"),
+        "n",
     )
