@@ -165,36 +165,51 @@ def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
     return df.orderBy(*[q(c).asc() for c in order_by]).limit(n)
 
 
+def value_range(lo, hi) -> tuple[float, float] | None:
+    """Bin range of values with least ``lo`` and greatest ``hi``.
+
+    A constant column spans ``lo - 0.5`` to ``lo + 0.5``; no values give None.
+    """
+    if lo is None or hi is None:
+        return None
+    lo, hi = float(lo), float(hi)
+    return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+
+
+def bin_of(v: Column, lo: float, hi: float, bins: int) -> Column:
+    """Equal-width bin of ``v`` over [lo, hi] (constants); the top bin holds ``hi``; NULL stays NULL."""
+    w = (hi - lo) / bins
+    return F.when(v.isNotNull(), F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1)))
+
+
 def histogram(df: DataFrame, value: Column, bins: int = 10) -> DataFrame:
     """Equal-width bin counts of ``value``; NULL and NaN are not counted.
 
-    The least and greatest value come from one aggregate whose single row
-    is broadcast back to the scan; bins are then counted with a partial
-    aggregate, so only ``bins`` rows per task are shuffled. Bin i spans
-    ``lo + i*w`` to ``lo + (i+1)*w``, closed below; the last bin also holds
-    ``hi``; a constant column uses ``lo - 0.5`` to ``lo + 0.5``. Empty bins
-    are kept.
+    The least and greatest value come from one aggregate (two numbers reach
+    the driver) and enter the bin expression as constants; bins are then
+    counted with a partial aggregate, so only ``bins`` rows per task are
+    shuffled. Bin i spans ``lo + i*w`` to ``lo + (i+1)*w``, closed below;
+    the last bin also holds ``hi``; a constant column uses ``lo - 0.5`` to
+    ``lo + 0.5``. Empty bins are kept.
     """
     v = df.select(value.cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    bounds = v.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    )
-    b = F.broadcast(bounds)
-    w = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    idx = F.least(F.floor((F.col("v") - F.col("lo")) / w).cast("int"), F.lit(bins - 1))
-    counts = v.crossJoin(b).groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    skeleton = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(b)
-    return (
-        skeleton.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("lo") + F.col("bin") * w).alias("bin_lo"),
-            F.when(F.col("bin") == bins - 1, F.col("hi"))
-            .otherwise(F.col("lo") + (F.col("bin") + 1) * w)
-            .alias("bin_hi"),
-            F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"),
+    row = v.agg(F.min("v"), F.max("v")).first()
+    rng = value_range(row[0], row[1])
+    spark = df.sparkSession
+    skeleton = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if rng is None:
+        return skeleton.select(
+            "bin", F.lit(None).cast("double").alias("bin_lo"), F.lit(None).cast("double").alias("bin_hi"),
+            F.lit(0).cast("bigint").alias("n"),
         )
+    lo, hi = rng
+    w = (hi - lo) / bins
+    counts = v.groupBy(bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    return skeleton.join(counts, "bin", "left").select(
+        "bin",
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_lo"),
+        F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from vitalspark.operators.profile import q
+from vitalspark.operators.profile import bin_of, q, value_range
 
 
 def present(df: DataFrame, name: str) -> Column:
@@ -237,8 +237,8 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
     """Joint bin counts of every column pair (``col_a`` before ``col_b``).
 
     Each column is binned over its own range, found in one aggregate whose
-    single row is broadcast back, so the bin of every value is computed in
-    the JVM. Each task then counts the cells of all pairs of its Arrow
+    2k numbers enter the bin expressions as constants, so the bin of every
+    value is computed in the JVM. Each task then counts the cells of all pairs of its Arrow
     batches with vectorised bincounts and emits only non-empty cells (at
     most pairs * bins^2 rows per batch); Spark adds the per-task counts.
     NULL values are skipped pair by pair.
@@ -246,24 +246,14 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
     vals = {c: present(df, c) for c in cols}
     bounds = []
     for i, c in enumerate(cols):
-        bounds += [F.min(vals[c]).alias(f"lo{i}"), F.max(vals[c]).alias(f"hi{i}")]
-    stats = df.agg(*bounds)
-    adj = []
-    for i in range(len(cols)):
-        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-        const = lo == hi
-        adj += [
-            F.when(const, lo - 0.5).otherwise(lo).alias(f"lo{i}"),
-            F.when(const, hi + 0.5).otherwise(hi).alias(f"hi{i}"),
-        ]
-    stats = F.broadcast(stats.select(*adj))
-    binned = df.select(*[vals[c].alias(f"v{i}") for i, c in enumerate(cols)]).crossJoin(stats)
-    binned = binned.select(
-        *[
-            bin_index(F.col(f"v{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), bins).alias(f"b{i}")
-            for i in range(len(cols))
-        ]
-    )
+        bounds += [F.min(vals[c]), F.max(vals[c])]
+    row = df.agg(*bounds).first()
+    binned_cols = []
+    for i, c in enumerate(cols):
+        rng = value_range(row[2 * i], row[2 * i + 1])
+        b = bin_of(vals[c], *rng, bins) if rng else F.lit(None).cast("int")
+        binned_cols.append(b.alias(f"b{i}"))
+    binned = df.select(*binned_cols)
     counted = (
         binned.mapInPandas(_cell_counts(len(cols), bins), "pair int, cell int, n long")
         .groupBy("pair", "cell")

@@ -78,12 +78,12 @@ def pair_density(spark: SparkSession, base: str) -> DataFrame:
 def country_year_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Listed country-years in 2000-2015 with no record at all.
 
-    The expected grid is the country list times sixteen years; the panel
-    side is reduced to its distinct (country, year) pairs before the
-    anti-join.
+    The expected grid is each listed country with its sixteen years
+    (exploded from a sequence); the panel side is reduced to its distinct
+    (country, year) pairs before the anti-join.
     """
-    years = spark.range(FIRST_YEAR, LAST_YEAR + 1).select(F.col("id").cast("int").alias(YEAR))
-    grid = countries(spark, base).select("country", "status").crossJoin(years)
+    years = F.explode(F.sequence(F.lit(FIRST_YEAR), F.lit(LAST_YEAR))).alias(YEAR)
+    grid = countries(spark, base).select("country", "status", years)
     seen = (
         panel(spark, base)
         .where(F.col(YEAR).between(FIRST_YEAR, LAST_YEAR) & F.col("country").isNotNull())
@@ -96,10 +96,12 @@ def country_year_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_and_revision_report(spark: SparkSession, base: str) -> DataFrame:
     """Re-sent copies and revised keys per reported year.
 
-    Rows are hash-partitioned once by the natural key; both aggregates then
-    run on that partitioning without a second shuffle of the rows.
+    Rows collapse to one per (key, record) with a map-side partial
+    aggregate; the record id spreads even a very hot key over many tasks.
+    The per-key counts are partial again before their shuffle, so no key
+    is ever held whole by one task.
     """
-    df = panel(spark, base).select("record_id", *KEY).repartition(*KEY)
+    df = panel(spark, base).select("record_id", *KEY)
     records = df.groupBy(*KEY, "record_id").agg(F.count(F.lit(1)).alias("c"))
     keys = records.groupBy(*KEY).agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("recs"))
     whole = F.col("country").isNotNull() & F.col("area_code").isNotNull() & F.col(YEAR).isNotNull()
