@@ -64,12 +64,16 @@ def rule_flags(panel: DataFrame, countries: DataFrame, areas: DataFrame) -> Data
 
     The country list joins as a broadcast (it is a fixed, small list); the
     area registry joins on ``area_code`` with the strategy Catalyst and
-    adaptive execution pick from its measured size.
+    adaptive execution pick from its measured size. Rows without an area
+    code get a join key that matches nothing and is spread by record id, so
+    however many such rows there are they never pile into one partition.
     """
     known_countries = F.broadcast(countries.select(F.col("country").alias("__listed")).distinct())
     registry = areas.select(F.col("area_code").alias("__area"), F.col("country").alias("__area_country"))
-    df = panel.join(known_countries, panel["country"] == F.col("__listed"), "left").join(
-        registry, panel["area_code"] == F.col("__area"), "left"
+    spread = F.concat(F.lit("\u0000"), F.xxhash64("record_id").cast("string"))
+    keyed = panel.withColumn("__key", F.coalesce(F.col("area_code"), spread))
+    df = keyed.join(known_countries, keyed["country"] == F.col("__listed"), "left").join(
+        registry, F.col("__key") == F.col("__area"), "left"
     )
     life = F.col("life_expectancy")
     flags: dict[str, Column] = {
