@@ -1,9 +1,9 @@
 """Correlation, trend, quantile, distinct-count and joint-density operators.
 
-Pearson statistics come from Spark's ``regr_*`` aggregates, which skip a
-row unless both values are present and use numerically stable central
-moments. All column pairs of a screen share one aggregate, so a screen of
-k columns is one scan and one tiny shuffle, not k actions.
+Pearson screens reduce each task's rows to pairwise-complete moment sums
+(vectorised over Arrow batches) that Spark adds up, so a screen of k
+columns is one scan and one tiny shuffle, not k actions, and the
+per-row work is a few array operations rather than k aggregate buffers.
 """
 
 from __future__ import annotations
@@ -29,49 +29,106 @@ def present(df: DataFrame, name: str) -> Column:
     return x
 
 
-def pearson_parts(y: Column, x: Column, tag: str) -> list[Column]:
-    """Aggregates for one Pearson pair: pair count and centred sums."""
-    return [
-        F.regr_count(y, x).alias(f"n_{tag}"),
-        F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-        F.regr_syy(y, x).alias(f"syy_{tag}"),
-        F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-    ]
+def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., col_name, n, corr)`` of every column in ``cols`` with ``target``.
 
+    Pearson over the rows where both values are present, from per-task
+    moment sums (see ``pair_moments``); with ``keys`` the screen runs
+    within each group, and since every task reduces its rows to one small
+    row per group and pair before the shuffle, a hot group costs no more
+    than any other.
+    """
+    allcols = [target] + [c for c in cols if c != target]
+    idx = {c: i for i, c in enumerate(allcols)}
+    pairs = [(idx[c], 0) for c in cols]
+    mom = pair_moments(df, allcols, pairs, keys)
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(allcols)], "a int, col_name string")
+    order = df.sparkSession.createDataFrame([(idx[c], k) for k, c in enumerate(cols)], "a int, pos int")
+    out = mom.select(*keys, "a", "n", pearson_from_moments().alias("corr"))
+    return (
+        out.join(F.broadcast(names), "a")
+        .join(F.broadcast(order), "a")
+        .orderBy(*keys, "pos")
+        .select(*keys, "col_name", "n", "corr")
+    )
 
-def pearson_value(tag: str, diagonal: bool = False) -> Column:
-    """Pearson r from the parts of ``tag``; NULL below two pairs or at zero variance."""
-    n, sxx, syy, sxy = (F.col(f"{p}_{tag}") for p in ("n", "sxx", "syy", "sxy"))
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
-    if diagonal:
-        return F.when(ok, F.lit(1.0))
-    r = sxy / F.sqrt(sxx * syy)
-    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
+def pair_moments(
+    df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Pairwise-complete moment sums ``(keys..., a, b, n, sa, sb, saa, sbb, sab)``.
+
+    For each listed pair of column positions (a, b), summed over the rows
+    where both are present: the count, the sums and the sums of squares and
+    products of the columns centred on their overall means. Each task
+    reduces each Arrow batch with vectorised numpy to one row per group and
+    pair; Spark adds them up. The means come from one prior aggregate (k
+    numbers), so the sums keep their precision whatever the magnitudes.
+    """
+    vals = [present(df, c).alias(f"v{i}") for i, c in enumerate(cols)]
+    narrow = df.select(*[q(k).alias(k) for k in keys], *vals)
+    means = narrow.agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
+    centres = np.asarray([float(v) if v is not None else 0.0 for v in means])
+    ia = np.asarray([p[0] for p in pairs], dtype=np.int64)
+    ib = np.asarray([p[1] for p in pairs], dtype=np.int64)
+    names = [f"v{i}" for i in range(len(cols))]
+    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+
+    def sums(pdf: pd.DataFrame) -> dict:
+        x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan) - centres
+        m = ~np.isnan(x)
+        x = np.where(m, x, 0.0)
+        both = (m[:, ia] & m[:, ib]).astype(np.float64)
+        xa, xb = x[:, ia] * both, x[:, ib] * both
+        return {
+            "a": ia.astype(np.int32),
+            "b": ib.astype(np.int32),
+            "n": both.sum(0).round().astype(np.int64),
+            "sa": xa.sum(0),
+            "sb": xb.sum(0),
+            "saa": (xa * xa).sum(0),
+            "sbb": (xb * xb).sum(0),
+            "sab": (xa * xb).sum(0),
+        }
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not keys:
+                yield pd.DataFrame(sums(pdf))
+                continue
+            for gkey, part in pdf.groupby(list(keys), dropna=False, sort=False):
+                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
+                out = pd.DataFrame(sums(part))
+                for k, v in zip(keys, gkey):
+                    out.insert(0, k, None if pd.isna(v) else v)
+                yield out[[*keys, *out.columns.drop(list(keys))]]
+
+    schema = (key_schema + ", " if keys else "") + (
+        "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double"
+    )
+    part = narrow.mapInPandas(run, schema)
+    return part.groupBy(*keys, "a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
 
-def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``(keys..., col_name, n, corr)`` of every column in ``cols`` with ``target``.
 
-    With ``keys`` the screen runs within each group; the aggregate is
-    partial on the map side, so a hot group costs no more than any other.
+def pearson_from_moments() -> Column:
+    """Pearson r from moment-sum columns; NULL below two pairs or at zero variance.
+
+    A variance that is zero up to rounding of the sums counts as zero; a
+    column paired with itself gives exactly 1.
     """
-    y = present(df, target)
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        aggs += pearson_parts(y, present(df, c), str(i))
-    structs = [
-        F.struct(
-            F.lit(c).alias("col_name"),
-            F.col(f"n_{i}").alias("n"),
-            pearson_value(str(i), diagonal=(c == target)).alias("corr"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    if keys:
-        agg = df.groupBy(*[q(k).alias(k) for k in keys]).agg(*aggs)
-    else:
-        agg = df.agg(*aggs)
-    return agg.select(*keys, F.inline(F.array(*structs)))
+    n = F.col("n")
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    cab = F.col("sab") - F.col("sa") * F.col("sb") / n
+    ok = (n >= 2) & (va > F.col("saa") * 1e-12) & (vb > F.col("sbb") * 1e-12)
+    return F.when(
+        ok,
+        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(va * vb)))
+        ),
+    )
 
 
 def _moment_sums(cols: Sequence[str], centres: Sequence[float]):
@@ -127,19 +184,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double",
     )
     tot = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-    n = F.col("n")
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    cab = F.col("sab") - F.col("sa") * F.col("sb") / n
-    # A variance that is zero up to rounding of the sums counts as zero.
-    ok = (n >= 2) & (va > F.col("saa") * 1e-12) & (vb > F.col("sbb") * 1e-12)
-    r = F.when(
-        ok,
-        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(va * vb)))
-        ),
-    )
-    pairs = tot.select("a", "b", "n", r.alias("corr"))
+    pairs = tot.select("a", "b", "n", pearson_from_moments().alias("corr"))
     mirrored = pairs.unionByName(
         pairs.where(F.col("a") != F.col("b")).select(
             F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr"
