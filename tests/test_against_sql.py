@@ -7,7 +7,7 @@ import pytest
 
 from vitalspark.plans import analysis, cleaning, curation, profiling
 from vitalspark.plans import reference_sql as S
-from vitalspark.plans.models import train_test_split
+from vitalspark.plans.models import split_profile, train_test_split
 
 from conftest import assert_same_rows, data_dir, duck
 
@@ -48,6 +48,13 @@ CASES = [
     (curation.validate_panel_rows, S.VALIDATE_PANEL_ROWS_SQL),
     (curation.batch_ingest_audit, S.BATCH_INGEST_AUDIT_SQL),
     (train_test_split, S.TRAIN_TEST_SPLIT_SQL),
+    (cleaning.select_numeric_columns, S.SELECT_NUMERIC_COLUMNS_SQL),
+    (profiling.describe_columns, S.DESCRIBE_COLUMNS_SQL),
+    (analysis.corr_with_target, S.CORR_WITH_TARGET_SQL),
+    (analysis.corr_with_log_target, S.CORR_WITH_LOG_TARGET_SQL),
+    (analysis.corr_matrix, S.CORR_MATRIX_SQL),
+    (analysis.pivot_sum_by_status_code, S.PIVOT_SUM_BY_STATUS_CODE_SQL),
+    (split_profile, S.SPLIT_PROFILE_SQL),
 ]
 
 

@@ -353,3 +353,113 @@ PREPARE_MODEL_TABLE_SQL = (
     "ELSE ln(1 + p.life_expectancy) END AS log_rate "
     "FROM indicator_panel p LEFT JOIN d ON p.status = d.status"
 )
+
+STREAM_YEARLY_TREND_SQL = """
+SELECT year,
+       count(*) FILTER (WHERE life_expectancy IS NOT NULL AND NOT isnan(life_expectancy))::BIGINT AS n_valid,
+       avg(life_expectancy) FILTER (WHERE life_expectancy IS NOT NULL AND NOT isnan(life_expectancy)) AS mean_life
+FROM indicator_panel WHERE year IS NOT NULL GROUP BY year
+"""
+
+STREAM_MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col_name, count(*) FILTER (WHERE {_missing(c, k)})::BIGINT AS n_missing FROM indicator_panel"
+    for c, k in PANEL_COLUMNS
+)
+
+STREAM_MONTHLY_ARRIVALS_SQL = """
+SELECT date_trunc('month', received_at) AS month_start, country, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE year <= year(received_at) - 2)::BIGINT AS n_late
+FROM indicator_panel GROUP BY 1, 2
+"""
+
+_NUMERIC = [(c, k) for c, k in PANEL_COLUMNS if k in ("BIGINT", "INTEGER", "DOUBLE")]
+
+SELECT_NUMERIC_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col_name, {i}::INTEGER AS ordinal, "
+    f"'{ {'BIGINT': 'bigint', 'INTEGER': 'int', 'DOUBLE': 'double'}[k] }' AS dtype"
+    for i, (c, k) in enumerate(PANEL_COLUMNS)
+    if k in ("BIGINT", "INTEGER", "DOUBLE")
+)
+
+
+def _clean(c: str, k: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if k == "DOUBLE" else f"{c}::DOUBLE"
+
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    (
+        f"SELECT '{c}' AS col_name, count({c})::BIGINT AS n, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, "
+        f"NULL::DOUBLE AS min_num, NULL::DOUBLE AS max_num, min({c}) AS min_text, max({c}) AS max_text "
+        f"FROM indicator_panel"
+    )
+    if k == "VARCHAR"
+    else (
+        f"SELECT '{c}', count(v)::BIGINT, avg(v), CASE WHEN count(v) >= 2 THEN stddev_samp(v) END, min(v), max(v), "
+        f"NULL::VARCHAR, NULL::VARCHAR FROM (SELECT {_clean(c, k)} AS v FROM indicator_panel)"
+    )
+    for c, k in PANEL_COLUMNS
+    if k != "TIMESTAMP"
+)
+
+_PAIR_CORR = (
+    "SELECT {sel} count(*)::BIGINT AS n, CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 "
+    "THEN {value} END AS corr FROM (SELECT {keys}{x} AS x, {y} AS y FROM {source}) WHERE x IS NOT NULL AND y IS NOT NULL"
+)
+
+# Numeric columns of the model table without record_id, in table order.
+_MODEL_NUMERIC = [
+    "status_code" if c == "status" else c for c, _ in PANEL_COLUMNS if c not in _DROPPED and c != "record_id"
+] + ["log_rate"]
+
+
+def _corr_with(target: str) -> str:
+    return "\nUNION ALL\n".join(
+        _PAIR_CORR.format(
+            sel=f"'{c}' AS col_name,",
+            value="1.0" if c == target else "greatest(-1.0, least(1.0, corr(x, y)))",
+            keys="",
+            x=f"{c}::DOUBLE",
+            y=target,
+            source=f"({PREPARE_MODEL_TABLE_SQL})",
+        )
+        for c in _MODEL_NUMERIC
+    )
+
+
+CORR_WITH_TARGET_SQL = _corr_with("life_expectancy")
+CORR_WITH_LOG_TARGET_SQL = _corr_with("log_rate")
+
+_RAW_NUMERIC = [(c, k) for c, k in _NUMERIC if c != "record_id"]
+
+CORR_MATRIX_SQL = "\nUNION ALL\n".join(
+    _PAIR_CORR.format(
+        sel=f"'{a}' AS col_a, '{b}' AS col_b,",
+        value="1.0" if a == b else "greatest(-1.0, least(1.0, corr(x, y)))",
+        keys="",
+        x=_clean(a, ka),
+        y=_clean(b, kb),
+        source="indicator_panel",
+    )
+    for a, ka in _RAW_NUMERIC
+    for b, kb in _RAW_NUMERIC
+)
+
+PIVOT_SUM_BY_STATUS_CODE_SQL = f"""
+SELECT year, status_code, sum(life_expectancy) AS life_sum, count(*)::BIGINT AS n_rows
+FROM ({PREPARE_MODEL_TABLE_SQL}) WHERE status_code IS NOT NULL GROUP BY year, status_code
+"""
+
+SPLIT_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN ('0x' || substr(md5('42:' || record_id::VARCHAR), 1, 8))::BIGINT % 100 < 70
+                 THEN 'train' ELSE 'test' END AS split
+  FROM ({PREPARE_MODEL_TABLE_SQL}) WHERE status_code IS NOT NULL
+),
+s AS (
+  SELECT split, 'life_expectancy' AS label, life_expectancy AS v FROM m
+  UNION ALL SELECT split, 'log_rate', log_rate FROM m
+)
+SELECT split, label, count(v)::BIGINT AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev,
+       min(v) AS min_value, max(v) AS max_value
+FROM s GROUP BY split, label
+"""
