@@ -28,7 +28,7 @@ from vitalspark.functions.columns import is_missing
 from vitalspark.operators import curate as C
 from vitalspark.operators.regression import Fit
 from vitalspark.plans import prepare
-from vitalspark.session import list_dirs
+from vitalspark.session import list_dirs, path_exists
 
 MAX_FILES_PER_TRIGGER = 2
 
@@ -73,26 +73,44 @@ def all_batches(spark: SparkSession, root: str) -> DataFrame:
 # Curated panel ---------------------------------------------------------------
 
 
-def curate_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+def curate_stream(stream: DataFrame, table: str, checkpoint: str, compact_every: int = 16) -> None:
     """Upsert arriving records into the curated table at ``table``.
 
     Each micro-batch is reduced to its latest row per key (a partial
-    aggregate over the batch only) and appended as one delta of the table.
-    The current table is the latest row per key over all deltas, which is
-    the upsert of every batch in turn (``curated_table``).
+    aggregate over the batch only) and appended as one delta of the table,
+    so a batch costs in proportion to its own size. Every ``compact_every``
+    batches the deltas are folded into a new base version (latest per key
+    over the previous base and the newer deltas), which bounds what a read
+    has to merge. The current table is ``curated_table``.
     """
+    spark = stream.sparkSession
 
-    def write(batch: DataFrame, path: str) -> None:
-        _overwrite(C.latest_per_key(batch), path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _overwrite(C.latest_per_key(batch), _batch_path(f"{table}/deltas", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            _overwrite(curated_table(spark, table), f"{table}/bases/upto={batch_id}")
 
-    run_to_end(
-        stream.writeStream.foreachBatch(_by_batch(f"{table}/deltas", write)).option("checkpointLocation", checkpoint)
-    )
+    run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def _newest_base(spark: SparkSession, table: str) -> tuple[str, int] | None:
+    bases = [
+        (d, int(d.rsplit("upto=", 1)[1]))
+        for d in list_dirs(spark, f"{table}/bases")
+        if "upto=" in d and path_exists(spark, f"{d}/_SUCCESS")
+    ]
+    return max(bases, key=lambda b: b[1]) if bases else None
 
 
 def curated_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current curated rows: latest per key over all deltas."""
-    return C.latest_per_key(all_batches(spark, f"{table}/deltas"))
+    """The current curated rows: the newest base upserted with later deltas."""
+    deltas = spark.read.parquet(f"{table}/deltas")
+    base = _newest_base(spark, table)
+    if base is None:
+        return C.latest_per_key(deltas.drop("batch_id"))
+    path, upto = base
+    newer = deltas.where(F.col("batch_id") > upto).drop("batch_id")
+    return C.upsert_latest(spark.read.parquet(path), newer)
 
 
 # Streaming aggregations -------------------------------------------------------
