@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from vitalspark.plans import analysis, cleaning, curation, profiling
-from vitalspark.plans import reference_sql as S
+from vitalspark.plans import expected_sql as S
 from vitalspark.plans.models import split_profile, train_test_split
 
 from conftest import assert_same_rows, data_dir, duck

@@ -173,7 +173,7 @@ def monthly_arrivals_stream(stream: DataFrame, out: str, checkpoint: str) -> Non
 def validate_stream(stream: DataFrame, countries: DataFrame, areas: DataFrame, out: str, checkpoint: str) -> None:
     """Split arriving records into a quarantine of rule failures and accepted rows.
 
-    Reference tables are static; each micro-batch is flagged once (persisted
+    Lookup tables are static; each micro-batch is flagged once (persisted
     for its two writes) and written to ``out/quarantine`` as distinct
     ``(record_id, rule)`` failures and to ``out/accepted`` as the rows that
     pass every rule.
