@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -248,18 +248,14 @@ def period_trend(df: DataFrame, period: str, measure: str) -> DataFrame:
         .groupBy(q(period).alias(period))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(filled(measure)).alias("s"))
     )
-    total = F.sum("s").over(_whole()) / F.sum("n_rows").over(_whole())
+    # The whole-table window runs over the per-period rows only (one per period).
+    whole = Window.partitionBy()
+    total = F.sum("s").over(whole) / F.sum("n_rows").over(whole)
     return per.select(
         period, "n_rows", (F.col("s") / F.col("n_rows")).alias("mean_life"), total.alias("overall_mean")
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def numeric_names(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric column names in schema order, without ``exclude``."""
     return [

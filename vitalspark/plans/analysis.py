@@ -3,9 +3,10 @@ reports over the raw panel and the model-ready table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalspark.operators import profile as P
 from vitalspark.operators import stats as S
 from vitalspark.operators.bootstrap import bootstrap_mean_ci
 from vitalspark.operators.profile import filled, numeric_names
@@ -136,8 +137,6 @@ def year_status_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(life).alias("s"),
     )
-    from pyspark.sql import Window
-
     whole = Window.partitionBy()
     return per.select(
         YEAR,
@@ -194,8 +193,6 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     so a year never has to hold its rows in one task, only its distinct
     delays.
     """
-    from pyspark.sql import Window
-
     df = panel(spark, base).where(F.col(YEAR).isNotNull())
     start = F.make_date(F.col(YEAR) + 1, F.lit(1), F.lit(1))
     delay = F.datediff(F.to_date("received_at"), start)
@@ -216,8 +213,6 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
 def profile_panel(spark: SparkSession, base: str) -> DataFrame:
     """One profile row per panel column: position, type, present and missing
     counts, summary statistics and the correlation with life expectancy."""
-    from vitalspark.operators import profile as P
-
     df = panel(spark, base)
     shape = P.column_profile(df)
     stats = P.describe_columns(df).drop("n")

@@ -10,7 +10,7 @@ one projection and one aggregate over the model rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators import regression as R
@@ -118,8 +118,6 @@ def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
 
 def sorted_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Feature coefficients ranked ascending within each fitted model."""
-    from pyspark.sql import Window
-
     coefs = model_coefficients(spark, base).where(F.col("term") != "intercept")
     w = Window.partitionBy("label", "model").orderBy("coefficient", "term")
     return coefs.withColumn("coef_rank", F.row_number().over(w).cast("int"))
