@@ -122,3 +122,15 @@ def test_sorted_coefficients_rank_ascending(spark):
 
 def test_label_is_never_a_feature():
     assert LABEL not in FEATURES
+
+
+def test_training_rows_are_checked(spark):
+    from vitalspark.operators.regression import TrainingError, persisted_training
+
+    df = spark.createDataFrame([(1.0, 2.0, 3.0), (2.0, None, 5.0)], "a double, b double, y double")
+    with pytest.raises(TrainingError, match="b"):
+        persisted_training(df, ["a", "b"], ["y"])
+    with pytest.raises(TrainingError, match="labels used as features"):
+        persisted_training(df, ["a", "y"], ["y"])
+    with pytest.raises(TrainingError, match="no training rows"):
+        persisted_training(df.where("a > 10"), ["a"], ["y"])

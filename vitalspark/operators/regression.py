@@ -93,10 +93,34 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-def persisted_training(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """Training rows reduced to the vector and labels, persisted for many fits."""
-    narrow = assemble(df, features).select("features", *[q(lb).alias(lb) for lb in labels])
-    return narrow.persist(StorageLevel.MEMORY_AND_DISK)
+class TrainingError(ValueError):
+    """Training rows that no fit can use."""
+
+
+def persisted_training(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Training rows narrowed to features and labels and persisted for many fits.
+
+    One aggregate over the persisted rows (which also fills the cache)
+    checks that there are rows, that no label is also a feature, and that
+    no feature or label is NULL or NaN, raising ``TrainingError`` with the
+    offending columns otherwise. Returns the rows with the MLlib feature
+    vector (a projection over the cache) and the persisted frame, which
+    the caller unpersists after the fits.
+    """
+    leaked = sorted(set(features) & set(labels))
+    if leaked:
+        raise TrainingError(f"labels used as features: {leaked}")
+    cols = list(features) + list(labels)
+    narrow = df.select(*[q(c).alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = [F.count_if(q(c).isNull() | F.isnan(q(c).cast("double"))).alias(c) for c in cols]
+    row = narrow.agg(F.count(F.lit(1)).alias("__rows"), *bad).first()
+    problems = [c for c in cols if row[c]]
+    if row["__rows"] == 0 or problems:
+        narrow.unpersist()
+        if row["__rows"] == 0:
+            raise TrainingError("no training rows")
+        raise TrainingError(f"missing values in training columns: {problems}")
+    return assemble(narrow, features).select("features", *labels), narrow
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> Fit:

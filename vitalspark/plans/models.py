@@ -32,11 +32,11 @@ def model_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def fitted(rows: DataFrame, labels=LABELS, penalties=R.PENALTIES) -> list[R.Fit]:
     """Fit every (label, penalty) on the training side of ``rows``."""
-    train = R.persisted_training(rows.where(F.col(SPLIT) == "train"), FEATURES, labels)
+    train, cached = R.persisted_training(rows.where(F.col(SPLIT) == "train"), FEATURES, labels)
     try:
         return R.fit_all(train, FEATURES, labels, penalties)
     finally:
-        train.unpersist()
+        cached.unpersist()
 
 
 def _coefficient_table(spark: SparkSession, fits: list[R.Fit]) -> DataFrame:
