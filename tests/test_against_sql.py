@@ -55,6 +55,7 @@ CASES = [
     (analysis.corr_matrix, S.CORR_MATRIX_SQL),
     (analysis.pivot_sum_by_status_code, S.PIVOT_SUM_BY_STATUS_CODE_SQL),
     (split_profile, S.SPLIT_PROFILE_SQL),
+    (curation.country_name_variants, S.COUNTRY_NAME_VARIANTS_SQL),
 ]
 
 

@@ -103,3 +103,31 @@ def compare_models_curated(spark: SparkSession, base: str) -> DataFrame:
     )
     fits = fitted(rows)
     return R.score_metrics(rows, fits, F.col(SPLIT))
+
+
+def country_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Stored country texts that are a listed country only after trimming
+    outer white space and folding case, with the listed name and row count.
+
+    The panel is reduced to its distinct country texts first (partial
+    aggregate); the fixed country list joins as a broadcast on the folded
+    name.
+    """
+    used = (
+        panel(spark, base)
+        .where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    folded = F.lower(F.regexp_replace(F.col("country"), r"^\s+|\s+$", ""))
+    listed = F.broadcast(
+        countries(spark, base).select(
+            F.col("country").alias("listed_country"),
+            F.lower(F.regexp_replace(F.col("country"), r"^\s+|\s+$", "")).alias("__folded"),
+        )
+    )
+    return (
+        used.join(listed, folded == F.col("__folded"))
+        .where(F.col("country") != F.col("listed_country"))
+        .select("country", "listed_country", "n_rows")
+    )

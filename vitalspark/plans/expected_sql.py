@@ -463,3 +463,11 @@ SELECT split, label, count(v)::BIGINT AS n, avg(v) AS mean, CASE WHEN count(v) >
        min(v) AS min_value, max(v) AS max_value
 FROM s GROUP BY split, label
 """
+
+COUNTRY_NAME_VARIANTS_SQL = """
+SELECT p.country, c.country AS listed_country, count(*)::BIGINT AS n_rows
+FROM indicator_panel p
+JOIN countries c ON lower(trim(p.country, ' \t\n\r')) = lower(trim(c.country, ' \t\n\r'))
+WHERE p.country <> c.country
+GROUP BY p.country, c.country
+"""
