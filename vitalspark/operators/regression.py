@@ -98,29 +98,35 @@ class TrainingError(ValueError):
 
 
 def persisted_training(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Training rows narrowed to features and labels and persisted for many fits.
+    """Training rows narrowed to the feature vector and labels, persisted for many fits.
 
     One aggregate over the persisted rows (which also fills the cache)
-    checks that there are rows, that no label is also a feature, and that
-    no feature or label is NULL or NaN, raising ``TrainingError`` with the
-    offending columns otherwise. Returns the rows with the MLlib feature
-    vector (a projection over the cache) and the persisted frame, which
-    the caller unpersists after the fits.
+    checks that there are rows and that no feature or label is NULL or NaN;
+    a label may not also be a feature. Failures raise ``TrainingError``
+    naming the offending columns. Returns the rows to fit on and the
+    persisted frame, which the caller unpersists after the fits.
     """
     leaked = sorted(set(features) & set(labels))
     if leaked:
         raise TrainingError(f"labels used as features: {leaked}")
     cols = list(features) + list(labels)
-    narrow = df.select(*[q(c).alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
-    bad = [F.count_if(q(c).isNull() | F.isnan(q(c).cast("double"))).alias(c) for c in cols]
-    row = narrow.agg(F.count(F.lit(1)).alias("__rows"), *bad).first()
-    problems = [c for c in cols if row[c]]
-    if row["__rows"] == 0 or problems:
+    missing = F.lit(False)
+    for c in cols:
+        missing = missing | q(c).isNull() | F.isnan(q(c).cast("double"))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    narrow = (
+        vectors.transform(df.select(*[q(c).alias(c) for c in cols], missing.alias("__missing")))
+        .select("features", *labels, "__missing")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    row = narrow.agg(F.count(F.lit(1)).alias("rows"), F.count_if("__missing").alias("bad")).first()
+    if row["rows"] == 0 or row["bad"]:
         narrow.unpersist()
-        if row["__rows"] == 0:
+        if row["rows"] == 0:
             raise TrainingError("no training rows")
-        raise TrainingError(f"missing values in training columns: {problems}")
-    return assemble(narrow, features).select("features", *labels), narrow
+        counts = df.agg(*[F.count_if(q(c).isNull() | F.isnan(q(c).cast("double"))).alias(c) for c in cols]).first()
+        raise TrainingError(f"missing values in training columns: {[c for c in cols if counts[c]]}")
+    return narrow.select("features", *labels), narrow
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str, penalty: Penalty) -> Fit:
