@@ -219,4 +219,9 @@ def profile_panel(spark: SparkSession, base: str) -> DataFrame:
     corr = S.corr_with(df, LABEL, numeric_names(df, ["record_id"])).select(
         "col_name", F.col("corr").alias("corr_with_life")
     )
-    return shape.join(stats, "col_name", "left").join(corr, "col_name", "left").orderBy("ordinal")
+    # Each part has one row per column, so both joins broadcast.
+    return (
+        shape.join(F.broadcast(stats), "col_name", "left")
+        .join(F.broadcast(corr), "col_name", "left")
+        .orderBy("ordinal")
+    )
