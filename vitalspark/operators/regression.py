@@ -19,6 +19,7 @@ score in one projection inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -148,10 +149,21 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str, penalty: P
 
 
 def fit_all(
-    train: DataFrame, features: Sequence[str], labels: Sequence[str], penalties: Sequence[Penalty] = PENALTIES
+    train: DataFrame,
+    features: Sequence[str],
+    labels: Sequence[str],
+    penalties: Sequence[Penalty] = PENALTIES,
+    concurrent: int = 4,
 ) -> list[Fit]:
-    """Every (label, penalty) fit over the same persisted training rows."""
-    return [fit_linear(train, features, lb, p) for lb in labels for p in penalties]
+    """Every (label, penalty) fit over the same persisted training rows.
+
+    The fits are independent Spark jobs over the same cached rows, so up to
+    ``concurrent`` of them are submitted at once from driver threads and
+    share the executors; results keep the (label, penalty) order.
+    """
+    tasks = [(lb, p) for lb in labels for p in penalties]
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, len(tasks)))) as pool:
+        return list(pool.map(lambda t: fit_linear(train, features, t[0], t[1]), tasks))
 
 
 def score_metrics(df: DataFrame, fits: Sequence[Fit], side: Column) -> DataFrame:
