@@ -12,7 +12,8 @@ is the same distribution as resampling every row.
 Draws are seeded from (seed, group, value), never from partition layout
 or row order, so reruns and recomputed tasks give identical intervals.
 Per-partition partial sums are combined by Spark; no group is ever held
-whole in one task.
+whole in one task. The exact count and mean travel with the replicates as
+one more row per group, so the table is reduced only once.
 """
 
 from __future__ import annotations
@@ -48,6 +49,12 @@ def _replicate_sums(seed: int, replicates: int):
                 out.append(
                     pd.DataFrame({"g": g, "b": np.arange(replicates, dtype=np.int32), "swx": swx, "sw": sw})
                 )
+                # Replicate -1 carries the plain (unweighted) sums for the exact mean.
+                out.append(
+                    pd.DataFrame(
+                        {"g": [g], "b": [-1], "swx": [float(values @ counts)], "sw": [float(counts.sum())]}
+                    ).astype({"b": np.int32})
+                )
             if out:
                 yield pd.concat(out, ignore_index=True)
 
@@ -71,13 +78,14 @@ def bootstrap_mean_ci(
         .groupBy(F.col(key).cast("long").alias("g"), value.cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    exact = counts.groupBy("g").agg(
-        F.sum("c").alias("n_rows"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean_life")
-    )
     sums = counts.mapInPandas(
         _replicate_sums(seed, replicates), "g long, b int, swx double, sw double"
     )
-    reps = sums.groupBy("g", "b").agg((F.sum("swx") / F.sum("sw")).alias("m")).where(F.col("m").isNotNull())
+    totals = sums.groupBy("g", "b").agg(F.sum("swx").alias("swx"), F.sum("sw").alias("sw"))
+    exact = totals.where(F.col("b") == -1).select(
+        "g", F.col("sw").cast("long").alias("n_rows"), (F.col("swx") / F.col("sw")).alias("mean_life")
+    )
+    reps = totals.where((F.col("b") >= 0) & (F.col("sw") > 0)).select("g", (F.col("swx") / F.col("sw")).alias("m"))
     tail = (1.0 - level) / 2.0
     ci = reps.groupBy("g").agg(F.percentile("m", [tail, 1.0 - tail]).alias("p"))
     return exact.join(ci, "g").select(
