@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from vitalspark.functions.columns import clean_amount, log_transform
+from vitalspark.operators.sizing import broadcast_if_small, materialized
 
 FILLABLE = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -93,14 +94,17 @@ def encode_labels(
 ) -> DataFrame:
     """Add ``code_col`` (default ``<col>_code``) holding the category's code.
 
-    The dictionary is tiny (one row per category) and joined with a
-    broadcast hash join; NULL and unseen values get NULL.
+    The dictionary (one row per category) is computed once and joins as a
+    broadcast when its row count is within the broadcast bound, otherwise
+    by shuffle; NULL and unseen values get NULL.
     """
     code_col = code_col or f"{col}_code"
     if dictionary is None:
         dictionary = fit_labels(df, col, code_col)
-    lookup = dictionary.select(F.col(col).alias("__key"), F.col(code_col).alias("__code"))
-    out = df.join(F.broadcast(lookup), F.col(col).eqNullSafe(F.col("__key")) & F.col(col).isNotNull(), "left")
+    lookup = broadcast_if_small(
+        materialized(dictionary.select(F.col(col).alias("__key"), F.col(code_col).alias("__code")))
+    )
+    out = df.join(lookup, F.col(col).eqNullSafe(F.col("__key")) & F.col(col).isNotNull(), "left")
     return out.withColumn(code_col, F.col("__code")).drop("__key", "__code")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import clean_amount
+from vitalspark.operators.sizing import broadcast_if_small
 
 NATURAL_KEY = ("country", "area_code", "year")
 ORDER = ("received_at", "record_id")
@@ -62,13 +63,14 @@ RULES = (
 def rule_flags(panel: DataFrame, countries: DataFrame, areas: DataFrame) -> DataFrame:
     """The panel with one boolean column per rule, True where the row fails it.
 
-    The country list joins as a broadcast (it is a fixed, small list); the
+    The country list joins as a broadcast when its measured size allows
+    (it is a fixed list of a few hundred names); the
     area registry joins on ``area_code`` with the strategy Catalyst and
     adaptive execution pick from its measured size. Rows without an area
     code get a join key that matches nothing and is spread by record id, so
     however many such rows there are they never pile into one partition.
     """
-    known_countries = F.broadcast(countries.select(F.col("country").alias("__listed")).distinct())
+    known_countries = broadcast_if_small(countries.select(F.col("country").alias("__listed")).distinct())
     registry = areas.select(F.col("area_code").alias("__area"), F.col("country").alias("__area_country"))
     spread = F.concat(F.lit("\u0000"), F.xxhash64("record_id").cast("string"))
     keyed = panel.withColumn("__key", F.coalesce(F.col("area_code"), spread))

@@ -45,6 +45,7 @@ def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[st
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(allcols)], "a int, col_name string")
     order = df.sparkSession.createDataFrame([(idx[c], k) for k, c in enumerate(cols)], "a int, pos int")
     out = mom.select(*keys, "a", "n", pearson_from_moments().alias("corr"))
+    # Both lookups have one row per column, bounded by the schema width.
     return (
         out.join(F.broadcast(names), "a")
         .join(F.broadcast(order), "a")
@@ -190,6 +191,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr"
         )
     )
+    # One row per column, bounded by the schema width.
     lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, name string")
     la = F.broadcast(lookup.select(F.col("i").alias("a"), F.col("name").alias("col_a")))
     lb = F.broadcast(lookup.select(F.col("i").alias("b"), F.col("name").alias("col_b")))
@@ -305,6 +307,7 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
         .agg(F.sum("n").alias("n"))
     )
     pairs = [(p, cols[i], cols[j]) for p, (i, j) in enumerate(zip(*np.triu_indices(len(cols), 1)))]
+    # One row per column pair, bounded by the schema width.
     names = df.sparkSession.createDataFrame(pairs, "pair int, col_a string, col_b string")
     return counted.join(F.broadcast(names), "pair").select(
         "col_a",

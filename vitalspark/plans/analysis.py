@@ -10,6 +10,7 @@ from vitalspark.operators import profile as P
 from vitalspark.operators import stats as S
 from vitalspark.operators.bootstrap import bootstrap_mean_ci
 from vitalspark.operators.profile import filled, numeric_names
+from vitalspark.operators.sizing import broadcast_if_small
 from vitalspark.plans.prepare import FEATURES, LABEL, LOG_LABEL, model_table
 from vitalspark.sources.tables import areas, countries, panel
 
@@ -167,7 +168,7 @@ def spread_by_code(long: DataFrame) -> DataFrame:
 
 def region_year_life_mean(spark: SparkSession, base: str) -> DataFrame:
     """Mean life expectancy per region and year, through the country list."""
-    listed = F.broadcast(countries(spark, base).select("country", "region"))
+    listed = broadcast_if_small(countries(spark, base).select("country", "region"))
     df = panel(spark, base).where(F.col(YEAR).isNotNull()).join(listed, "country")
     v = S.present(df, LABEL)
     return df.groupBy("region", YEAR).agg(

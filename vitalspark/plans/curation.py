@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import curate as C
 from vitalspark.operators import regression as R
+from vitalspark.operators.sizing import broadcast_if_small
 from vitalspark.plans import prepare
 from vitalspark.plans.models import SPLIT, fitted
 from vitalspark.session import new_run_dir
@@ -110,8 +111,8 @@ def country_name_variants(spark: SparkSession, base: str) -> DataFrame:
     outer white space and folding case, with the listed name and row count.
 
     The panel is reduced to its distinct country texts first (partial
-    aggregate); the fixed country list joins as a broadcast on the folded
-    name.
+    aggregate); the fixed country list joins on the folded name, as a
+    broadcast when its measured size allows.
     """
     used = (
         panel(spark, base)
@@ -120,7 +121,7 @@ def country_name_variants(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     folded = F.lower(F.regexp_replace(F.col("country"), r"^\s+|\s+$", ""))
-    listed = F.broadcast(
+    listed = broadcast_if_small(
         countries(spark, base).select(
             F.col("country").alias("listed_country"),
             F.lower(F.regexp_replace(F.col("country"), r"^\s+|\s+$", "")).alias("__folded"),

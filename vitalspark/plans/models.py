@@ -166,6 +166,7 @@ def predicted_vs_actual_density(spark: SparkSession, base: str) -> DataFrame:
             F.when(same, F.col(lo) - 0.5).otherwise(F.col(lo)).alias(lo),
             F.when(same, F.col(hi) + 0.5).otherwise(F.col(hi)).alias(hi),
         ]
+    # One row per model: bounded by the number of models, so it broadcasts.
     bounds = F.broadcast(bounds.select("model", *adj))
     return (
         pts.join(bounds, "model")

@@ -8,7 +8,7 @@ The preparation runs in three saved stages:
 3. the log target ``log_rate = ln(1 + life_expectancy)`` added.
 
 Each stage is a single projection over the previous one (stage 2 adds a
-broadcast join with the tiny status dictionary), so the whole preparation
+size-checked broadcast join with the status dictionary), so the whole preparation
 is scan -> project -> write with no shuffle of the rows. Stages are written
 to the shared folder and read back, which cuts lineage and lets a stopped
 run resume from its last complete stage.

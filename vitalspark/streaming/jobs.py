@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from vitalspark.functions.columns import is_missing
 from vitalspark.operators import curate as C
 from vitalspark.operators.regression import Fit
+from vitalspark.operators.sizing import broadcast_if_small, materialized
 from vitalspark.plans import prepare
 from vitalspark.session import list_dirs, path_exists
 
@@ -208,10 +209,13 @@ def scored_rows(rows: DataFrame, dictionary: DataFrame, fit: Fit) -> DataFrame:
     """Prepare arriving rows like the model table and add the prediction.
 
     Rows whose status has no code (NULL or unknown) are left out; the
-    dictionary is a handful of rows and joins as a broadcast.
+    dictionary (one row per status) is computed once and joins as a
+    broadcast when its measured size allows.
     """
     cleaned = prepare.clean_stage(rows)
-    lookup = F.broadcast(dictionary.select(F.col(prepare.STATUS).alias("__status"), prepare.STATUS_CODE))
+    lookup = broadcast_if_small(
+        materialized(dictionary.select(F.col(prepare.STATUS).alias("__status"), prepare.STATUS_CODE))
+    )
     coded = cleaned.join(lookup, cleaned[prepare.STATUS] == F.col("__status"), "inner")
     return coded.select("record_id", prepare.LABEL, fit.prediction().alias("prediction"))
 
