@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.llm import contamination, near_duplicates, quality
+from vitalspark.llm import byte_pairs, contamination, near_duplicates, quality, token_lengths
+from vitalspark.llm.vocabulary import shared_ranks
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -28,3 +29,14 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every benchmark item found inside a document."""
     return contamination.contained_items(_documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def context_limit_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Document lengths in tokens, with totals for a context limit of each length."""
+    return token_lengths.length_histogram(_documents(spark, base), shared_ranks(spark))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded and decoded again: token count and digests of ids and bytes."""
+    ranks = shared_ranks(spark)
+    return byte_pairs.digests(byte_pairs.decode(byte_pairs.encode(_documents(spark, base), ranks), ranks))
