@@ -1,19 +1,23 @@
-"""Byte-level BPE encoding and decoding of whole documents, each distinct word encoded once.
+"""Byte-level BPE encoding and decoding of whole documents by a shuffle of distinct words.
 
 Documents are cut into pre-tokens in chunks of some MB. A chunk lists its
 distinct pre-tokens and keeps, per document, which of them stands at each
-position. The lists are shuffled by pre-token, so that equal ones from all
-chunks meet and are encoded together; the ids go back to their chunks, where the
-positions put them in order. Frequent words cost one row per chunk, not one per
-occurrence.
+position. The lists are dealt out by pre-token, so that equal ones from all
+chunks meet and are encoded once; the ids are joined back to their chunks, where
+the positions put them in order. A frequent word costs one entry per chunk, not
+one per occurrence.
 
 NULL and empty texts have no ids. Other columns, and repeated or NULL doc_ids,
-make no difference: each row of the input gives one row.
+make no difference: each row of the input gives one row. A lost task cuts its
+documents again, so they should come from files, which always give the same
+chunks, or from a stored table.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,74 +26,85 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.stored import stored
+from vitalspark.llm.packing import pack, pack_words, unpack, unpack_words
 from vitalspark.llm.vocabulary import encoding, parse_ranks, pre_tokens
 
-CHUNK_CHARS = 32 << 20
-WORDS_PER_ROW = 4096
-CHUNK_SCHEMA = "chunk long, doc_id long, places binary, first int, words array<string>"
-_ARROW = pa.schema(
-    [("chunk", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary()), ("first", pa.int32()), ("words", pa.list_(pa.string()))]
-)
+CHUNK_CHARS = 12 << 20
+BUCKETS = 1024
+# Words that a task remembers, more than a bucket of most corpora holds.
+REMEMBERED = 1 << 16
 
 
 def _chunks(batches):
-    """A row per document with the numbers of its pre-tokens, and rows that list the pre-tokens of a chunk."""
+    """A row per document with the numbers of its pre-tokens, and per chunk a row that lists its pre-tokens."""
     pattern = pre_tokens()
     chunk, chars = TaskContext.get().partitionId() << 24, 0
     numbers: defaultdict = defaultdict()
     numbers.default_factory = numbers.__len__
 
-    def listed():
-        words = list(numbers)
-        numbers.clear()
-        starts = range(0, len(words), WORDS_PER_ROW)
-        rows = {"chunk": [chunk] * len(starts), "first": list(starts), "words": [words[i : i + WORDS_PER_ROW] for i in starts]}
-        return pa.RecordBatch.from_arrays([pa.array(rows.get(f.name, [None] * len(starts)), f.type) for f in _ARROW], schema=_ARROW)
+    def rows(doc_ids: pa.Array, places: list, words: list) -> pa.RecordBatch:
+        columns = [pa.array([chunk] * len(doc_ids), pa.int64()), doc_ids, pa.array(places, pa.binary()), pa.array(words, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "doc_id", "places", "words"])
 
     for batch in batches:
-        at = 0
-        places: list[bytes] = []
-        ids, texts = batch.column("doc_id"), batch.column("text")
-
-        def read(to: int):
-            nonlocal at, places
-            n = to - at
-            columns = [pa.array([chunk] * n, pa.int64()), ids.slice(at, n), pa.array(places, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, _ARROW.field("words").type)]
-            at, places = to, []
-            return pa.RecordBatch.from_arrays(columns, schema=_ARROW)
-
-        for i, text in enumerate(texts):
+        ids, first, places = batch.column("doc_id"), 0, []
+        for i, text in enumerate(batch.column("text")):
             text = text.as_py() or ""
-            places.append(np.fromiter(map(numbers.__getitem__, pattern.findall(text)), np.uint32).tobytes())
+            places.append(pack(np.fromiter(map(numbers.__getitem__, pattern.findall(text)), np.uint32)))
             chars += len(text)
             if chars >= CHUNK_CHARS:
-                yield read(i + 1)
-                yield listed()
-                chunk, chars = chunk + 1, 0
-        if places:
-            yield read(len(texts))
-    yield listed()
+                yield rows(ids[first : i + 1], places, [None] * len(places))
+                yield rows(pa.nulls(1, pa.int64()), [None], [pack_words(list(numbers))])
+                numbers.clear()
+                first, places, chunk, chars = i + 1, [], chunk + 1, 0
+        yield rows(ids[first:], places, [None] * len(places))
+    yield rows(pa.nulls(1, pa.int64()), [None], [pack_words(list(numbers))])
+
+
+def _dealt(batches):
+    """The pre-tokens of each chunk by bucket, with their numbers."""
+    for batch in batches:
+        for chunk, words in zip(batch.column("chunk"), batch.column("words")):
+            if not words.is_valid:
+                continue
+            words = np.array(unpack_words(words.as_py()), object)
+            bucket = np.fromiter((crc32(w.encode()) % BUCKETS for w in words), np.int32, len(words))
+            order = np.argsort(bucket, kind="stable").astype(np.uint32)
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            parts = np.split(order, cuts[1:]) if len(cuts) else []
+            columns = [
+                pa.array([chunk.as_py()] * len(parts), pa.int64()),
+                pa.array(bucket[order[cuts]], pa.int32()),
+                pa.array([pack(p) for p in parts], pa.binary()),
+                pa.array([pack_words(words[p].tolist()) for p in parts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "bucket", "numbers", "words"])
 
 
 def _encoder(ranks: Broadcast):
     def encode(batches):
-        whole = encoding(ranks.value, "(?s:.+)")
+        tokens = lru_cache(REMEMBERED)(encoding(ranks.value, "(?s:.+)").encode_ordinary)
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array([whole.encode_ordinary(w) for w in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("number"), pc.take(ids, words.indices)], ["chunk", "number", "ids"])
+            sizes, ids = [], []
+            for words in batch.column("words"):
+                found = [tokens(w) for w in unpack_words(words.as_py())]
+                sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
+                ids.append(pack(np.array([i for word in found for i in word], np.uint32)))
+            columns = [batch.column("chunk"), batch.column("numbers"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "numbers", "sizes", "ids"])
 
     return encode
 
 
 def _in_order(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The documents of a chunk with the ids of their pre-tokens, by position."""
-    ids = words.column("ids").combine_chunks()
-    where = np.empty(len(ids), np.int64)
-    where[words.column("number").to_numpy()] = np.arange(len(ids))
-    places = [np.frombuffer(p.as_buffer(), np.uint32) for p in documents.column("places")]
-    size = np.diff(np.asarray(ids.offsets))
+    joined = lambda table, name: np.concatenate([np.empty(0, np.uint32), *(unpack(x.as_py(), np.uint32) for x in table.column(name))])
+    documents = documents.filter(pc.is_valid(documents.column("places")))
+    size, numbers = joined(words, "sizes"), joined(words, "numbers")
+    ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(size))), pa.int32()), pa.array(joined(words, "ids"), pa.int32()))
+    where = np.empty(len(numbers), np.int64)
+    where[numbers] = np.arange(len(numbers))
+    places = [unpack(p.as_py(), np.uint32) for p in documents.column("places")]
     found = where[np.concatenate([np.empty(0, np.uint32), *places])]
     tokens = np.concatenate(([0], np.cumsum(size[found])))
     bounds = tokens[np.concatenate(([0], np.cumsum([len(p) for p in places], dtype=np.int64)))]
@@ -99,13 +114,13 @@ def _in_order(documents: pa.Table, words: pa.Table) -> pa.Table:
 
 def encode(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """Rows (doc_id, ids), one per row of ``docs`` (doc_id, text): the token ids of the whole text in order."""
-    chunks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, CHUNK_SCHEMA), "pre-tokens")
-    words = chunks.where("words is not null").select("chunk", "first", F.posexplode("words").alias("place", "word"))
-    words = words.select("chunk", (F.col("first") + F.col("place")).alias("number"), "word")
-    # Sorted, the rows of a word lie together and are encoded as one.
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(ranks), "chunk long, number int, ids array<int>")
-    documents = chunks.where("places is not null").select("chunk", "doc_id", "places")
-    return documents.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_in_order, "doc_id long, ids array<int>")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Both uses of the chunks read this one shuffle.
+    chunks = texts.mapInArrow(_chunks, "chunk long, doc_id long, places binary, words binary").repartition("chunk")
+    words = chunks.mapInArrow(_dealt, "chunk long, bucket int, numbers binary, words binary")
+    words = words.repartition("bucket").sortWithinPartitions("bucket")
+    encoded = words.mapInArrow(_encoder(ranks), "chunk long, numbers binary, sizes binary, ids binary")
+    return chunks.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_in_order, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:

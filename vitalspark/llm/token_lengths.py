@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.llm.stored import stored
 from vitalspark.llm.vocabulary import encoding
 
 BLOCK = 1024
@@ -41,7 +42,7 @@ def length_histogram(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     cut at the limit), tokens_lost, share_within (of the documents). Sums run
     within blocks of lengths and then over the blocks, never over all rows in one task.
     """
-    counted = token_counts(docs, ranks).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counted = stored(token_counts(docs, ranks).groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "token-lengths")
     counted = counted.select("*", F.expr(f"n_tokens div {BLOCK}").alias("block"), (F.col("n_tokens") * F.col("n_docs")).alias("tokens"))
     inside = Window.partitionBy("block").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
