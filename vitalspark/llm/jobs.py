@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.llm import byte_pairs, contamination, near_duplicates, quality, token_lengths
+from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, token_lengths
 from vitalspark.llm.vocabulary import shared_ranks
 
 
@@ -40,3 +40,13 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
     ranks = shared_ranks(spark)
     return byte_pairs.digests(byte_pairs.decode(byte_pairs.encode(_documents(spark, base), ranks), ranks))
+
+
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal_data.find_personal_data(_documents(spark, base))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    return languages.predict_with_held_out(_documents(spark, base))
