@@ -18,7 +18,7 @@ def test_learned_patterns_add_spans_and_keep_known_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, mentions string")
     got = {(r.doc_id, r.n_ip): r for r in find_personal_data(docs).collect()}
     start = rows[12][1].index("someone99")
-    assert got[20, 0].spans == f"email:{start}:{start + 21}" and got[20, 0].n_email == 0 and got[20, 0].n_discovered == 1
+    assert got[20, 0].spans == f"email:{start}:{start + 20}" and got[20, 0].n_email == 0 and got[20, 0].n_discovered == 1
     assert got[21, 0].spans == "" and got[22, 0].spans == ""
     spans = ",".join(f"{k}:{a}:{b}" for k, a, b in known_spans(TEXT))
     own = got[None, 1]

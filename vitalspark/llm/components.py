@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.operators.sizing import materialized
+from vitalspark.llm.stored import stored
 
 
 def _to_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     state = None
     while True:
-        edges = materialized(_lower_side_to_lowest(_to_lowest_neighbour(edges)))
+        edges = stored(_lower_side_to_lowest(_to_lowest_neighbour(edges)), "components")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             return edges.toDF("node", "root")

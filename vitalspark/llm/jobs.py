@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, token_lengths
+from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, similar_lines, token_lengths
 from vitalspark.llm.vocabulary import shared_ranks
 
 
@@ -50,3 +50,8 @@ def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them."""
     return languages.predict_with_held_out(_documents(spark, base))
+
+
+def repeated_lines_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of every document that nearly repeat an earlier line."""
+    return similar_lines.line_report(_documents(spark, base))

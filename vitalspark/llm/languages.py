@@ -122,8 +122,11 @@ def probabilities(bits: np.ndarray, scale: float) -> np.ndarray:
 def labelled_sample(docs: DataFrame) -> DataFrame:
     """Rows (lang, text) of a bounded number of labelled documents per language; ``docs`` has doc_id, text and lang."""
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
-    known = docs.where("text is not null and lang is not null").select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    return known.withColumn("hash", F.xxhash64("doc_id")).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("lang", "text")
+    known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("hash"))
+    # About twice the documents needed pass, however many there are, and the lowest hashes of these are taken.
+    share = known.groupBy("lang").agg((2 * SAMPLE_DOCS / F.count("*")).alias("share"))
+    few = known.join(share, "lang").where(F.col("hash") < (F.col("share") - 0.5) * 2.0**64)
+    return few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
 
 
 def fit(docs: DataFrame) -> tuple[list[str], list[CharacterModel], float]:

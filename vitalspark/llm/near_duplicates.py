@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.components import components
 from vitalspark.llm.word_hashes import Words, hash_words, mix, shingles, text_chunks
-from vitalspark.operators.sizing import broadcast_if_small, materialized
+from vitalspark.llm.stored import stored
+from vitalspark.operators.sizing import broadcast_if_small
 
 SIMILARITY = 0.8
 BANDS = 24
@@ -92,6 +93,10 @@ def _nodes(words: Words) -> list[int]:
     return [digest(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    return stored(df, "near-duplicates")
+
+
 def _scaled(n: int, by: int) -> np.uint64:
     return np.uint64(n * by % 2**64)
 
@@ -154,7 +159,7 @@ def _linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough."""
     left = bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a long, b long")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a long, b long")
 
 
 def _relabelled(table: DataFrame, roots: DataFrame) -> DataFrame:
@@ -170,22 +175,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     document. ``docs`` has doc_id and text; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = materialized(texts.mapInArrow(_signatures, "doc_id long, node long, bands array<long>"))
+    signed = _kept(texts.mapInArrow(_signatures, "doc_id long, node long, bands array<long>"))
     bands = signed.select("node", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = materialized(bands.join(shared, "band").select("band", "node", F.col("node").alias("label")))
+    members = _kept(bands.join(shared, "band").select("band", "node", F.col("node").alias("label")))
 
     wanted = signed.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = broadcast_if_small(materialized(wanted.select("doc_id").distinct()))
+    wanted = broadcast_if_small(_kept(wanted.select("doc_id").distinct()))
     sources = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select("text")
-    bags = materialized(sources.mapInArrow(_as_sets, "node long, bag binary").dropDuplicates(["node"]))
+    bags = _kept(sources.mapInArrow(_as_sets, "node long, bag binary").dropDuplicates(["node"]))
 
     found = docs.sparkSession.createDataFrame([], "node long, label long")
     while True:
         groups = members.groupBy("band").agg(
             F.min("node").alias("hub"), F.min_by("label", "node").alias("hub_label"), F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")
         )
-        groups = materialized(groups.where("low < high").drop("low", "high"))
+        groups = _kept(groups.where("low < high").drop("low", "high"))
         n_pairs, n_members = groups.selectExpr("sum(n * (n - 1) / 2)", "sum(n)").first()
         if not n_members:
             break
@@ -196,13 +201,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b")
         else:
             pairs = members.where("label != hub_label").select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_label").alias("label"), F.col("label").alias("label_b"))
-        pairs = materialized(pairs.distinct())
-        links = materialized(_linked(pairs.select("a", "b"), bags, similarity).join(pairs, ["a", "b"]).select("label", "label_b"))
+        pairs = _kept(pairs.distinct())
+        links = _kept(_linked(pairs.select("a", "b"), bags, similarity).join(pairs, ["a", "b"]).select("label", "label_b"))
         roots = components(links.toDF("a", "b"))
-        found = materialized(_relabelled(found, roots).union(roots))
+        found = _kept(_relabelled(found, roots).union(roots))
         if last:
             break
-        members = materialized(_relabelled(members.where("node != hub").select("band", "node", "label"), roots))
+        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label"), roots))
     labelled = signed.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.coalesce("label", "node").alias("label"))
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return labelled.join(lowest, "label", "left").select(
@@ -213,4 +218,4 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates of a document with a lower doc_id, with their columns unchanged."""
     gone = near_duplicate_classes(docs, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(materialized(gone)), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(_kept(gone)), "doc_id", "left_anti").select(docs.columns)
