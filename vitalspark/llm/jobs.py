@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, similar_lines, token_lengths
+from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, repeated_passages, similar_lines, token_lengths
 from vitalspark.llm.vocabulary import shared_ranks
 
 
@@ -55,3 +55,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Lines of every document that nearly repeat an earlier line."""
     return similar_lines.line_report(_documents(spark, base))
+
+
+def repeated_passages_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document lies in long strings that occur more than once."""
+    return repeated_passages.digests(repeated_passages.without_repeated_passages(_documents(spark, base)))
