@@ -13,8 +13,9 @@ documents agree with a chance equal to their similarity.
 
 Registers are cut into bands, and documents that agree in a band are compared
 exactly. Large bands are not compared pair by pair: all their documents are
-compared with one of them, which then leaves the band, until what is left and
-not yet in one class is small enough for pairs.
+compared with one of them, which then leaves the band, for some steps or until
+what is left is small. Then the pairs not yet in one class are compared, first by
+all their registers.
 
 Texts with the same words are one node from the start. Nodes are 64-bit digests
 of the words, so two different texts count as one with a chance of about n^2 / 2^65.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,13 @@ from vitalspark.operators.sizing import broadcast_if_small
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
-# Pairs per document up to which what is left of the bands is compared at once.
+# Pairs per document up to which what is left of the bands is compared at once,
+# and the steps after which it is in any case.
 PAIRS_PER_DOCUMENT = 8
+HUB_STEPS = 4
+# Share of equal registers under which a pair is not compared exactly: five
+# standard deviations below what documents of similarity 0.8 have.
+LEAST_AGREEMENT = 0.6
 
 
 def bag_signatures(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -120,8 +127,9 @@ def _signatures(batches):
                     part.column("doc_id"),
                     pa.array([x if s else None for x, s in zip(_nodes(words), size)], pa.int64()),
                     pa.array([list(b) if s >= 4 else [] for b, s in zip(band.view(np.int64).tolist(), size)], pa.list_(pa.int64())),
+                    pa.array([r.tobytes() for r in (mix(signature.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
                 ],
-                ["doc_id", "node", "bands"],
+                ["doc_id", "node", "bands", "sketch"],
             )
 
 
@@ -138,6 +146,14 @@ def _as_sets(batches):
             yield pa.RecordBatch.from_arrays([pa.array(_nodes(words), pa.int64()), pa.array(bags, pa.binary())], ["node", "bag"])
 
 
+def _agreeing(batches):
+    """The pairs of which enough registers agree; registers are one byte each here."""
+    registers = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
+    for batch in batches:
+        same = (registers(batch.column("sketch")) == registers(batch.column("sketch_b"))).mean(axis=1)
+        yield batch.select(["a", "b", "label", "label_b"]).filter(pa.array(same >= LEAST_AGREEMENT))
+
+
 def _similar(similarity: float):
     def compare(batches):
         for batch in batches:
@@ -175,10 +191,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     document. ``docs`` has doc_id and text; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = _kept(texts.mapInArrow(_signatures, "doc_id long, node long, bands array<long>"))
-    bands = signed.select("node", F.explode("bands").alias("band")).distinct()
+    signed = _kept(texts.mapInArrow(_signatures, "doc_id long, node long, bands array<long>, sketch binary"))
+    bands = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).select("node", "sketch", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = _kept(bands.join(shared, "band").select("band", "node", F.col("node").alias("label")))
+    members = _kept(bands.join(shared, "band").select("band", "node", F.col("node").alias("label"), "sketch"))
 
     wanted = signed.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = broadcast_if_small(_kept(wanted.select("doc_id").distinct()))
@@ -186,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     bags = _kept(sources.mapInArrow(_as_sets, "node long, bag binary").dropDuplicates(["node"]))
 
     found = docs.sparkSession.createDataFrame([], "node long, label long")
-    while True:
+    for step in count(1):
         groups = members.groupBy("band").agg(
             F.min("node").alias("hub"), F.min_by("label", "node").alias("hub_label"), F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")
         )
@@ -194,11 +210,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         n_pairs, n_members = groups.selectExpr("sum(n * (n - 1) / 2)", "sum(n)").first()
         if not n_members:
             break
-        last = n_pairs <= PAIRS_PER_DOCUMENT * n_members
+        last = step > HUB_STEPS or n_pairs <= PAIRS_PER_DOCUMENT * n_members
         members = members.join(groups, "band")
         if last:
-            other = members.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"))
-            pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b")
+            other = members.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
+            pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b", "sketch", "sketch_b")
+            pairs = pairs.mapInArrow(_agreeing, "a long, b long, label long, label_b long")
         else:
             pairs = members.where("label != hub_label").select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_label").alias("label"), F.col("label").alias("label_b"))
         pairs = _kept(pairs.distinct())
@@ -207,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         found = _kept(_relabelled(found, roots).union(roots))
         if last:
             break
-        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label"), roots))
+        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label", "sketch"), roots))
     labelled = signed.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.coalesce("label", "node").alias("label"))
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return labelled.join(lowest, "label", "left").select(
