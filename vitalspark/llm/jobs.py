@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.llm import byte_pairs, contamination, languages, near_duplicates, personal_data, quality, repeated_passages, similar_lines, token_lengths
+from vitalspark.llm import backoff, byte_pairs, contamination, languages, near_duplicates, personal_data, quality, repeated_passages, similar_lines, token_lengths
 from vitalspark.llm.vocabulary import shared_ranks
 
 
@@ -60,3 +60,8 @@ def repeated_lines_in_documents(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document lies in long strings that occur more than once."""
     return repeated_passages.digests(repeated_passages.without_repeated_passages(_documents(spark, base)))
+
+
+def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Score of every document under a model of the others."""
+    return backoff.score_documents(_documents(spark, base))
