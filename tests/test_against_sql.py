@@ -9,7 +9,7 @@ from vitalspark.plans import analysis, cleaning, curation, profiling
 from vitalspark.plans import expected_sql as S
 from vitalspark.plans.models import split_profile, train_test_split
 
-from conftest import assert_same_rows, data_dir, duck
+from table_rows import assert_same_rows, data_dir, duck
 
 CASES = [
     (profiling.table_shape, S.TABLE_SHAPE_SQL),

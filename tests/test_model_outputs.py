@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalspark.plans import analysis, curation, models
 from vitalspark.plans.prepare import FEATURES, LABEL, LOG_LABEL, model_table
 
-from conftest import data_dir
+from table_rows import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from vitalspark.operators.regression import PENALTIES
 from vitalspark.plans import models
 from vitalspark.plans.prepare import FEATURES, LABEL, LABELS
 
-from conftest import data_dir
+from table_rows import data_dir
 
 
 def exact_fit(x: np.ndarray, y: np.ndarray, reg: float, alpha: float) -> tuple[np.ndarray, float]:

@@ -28,7 +28,7 @@ def test_broadcast_only_within_the_bound(spark):
         assert "BroadcastHashJoin" not in physical_plan(large)
         rows = lambda df: sorted(df.collect())
         assert rows(small) == rows(large)
-        assert len(rows(small)) == 3 * (1000 // 7) + 1
+        assert len(rows(small)) == sum(i % 7 in (0, 3, 6) for i in range(1000))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 

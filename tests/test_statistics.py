@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalspark.plans import analysis, profiling
 from vitalspark.plans.prepare import LABEL, LOG_LABEL, model_table
 
-from conftest import data_dir
+from table_rows import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

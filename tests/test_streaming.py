@@ -15,7 +15,7 @@ from vitalspark.session import new_run_dir
 from vitalspark.sources.tables import panel
 from vitalspark.streaming import jobs
 
-from conftest import data_dir
+from table_rows import data_dir
 
 
 @pytest.fixture(scope="module")

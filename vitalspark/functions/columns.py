@@ -37,12 +37,12 @@ def clean_amount(c: str | Column) -> Column:
 
     Symbols ``$ # ,`` are removed and outer white space trimmed; a decimal
     number then gives its absolute value truncated toward zero. Anything
-    else, and any value above 2147483647, gives NULL. The absolute value is
+    else, and any truncated value above 2147483647, gives NULL. The absolute value is
     taken on the double so that no integer overflow can occur.
     """
     text = trim_space(strip_symbols(c))
     magnitude = F.abs(text.try_cast("double"))
-    ok = text.rlike(DECIMAL_PATTERN) & (magnitude <= F.lit(float(INT_MAX)))
+    ok = text.rlike(DECIMAL_PATTERN) & (magnitude < F.lit(float(INT_MAX) + 1))
     return F.when(ok, F.floor(magnitude).cast("int"))
 
 

@@ -176,10 +176,16 @@ def value_range(lo, hi) -> tuple[float, float] | None:
     return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
 
 
-def bin_of(v: Column, lo: float, hi: float, bins: int) -> Column:
-    """Equal-width bin of ``v`` over [lo, hi] (constants); the top bin holds ``hi``; NULL stays NULL."""
-    w = (hi - lo) / bins
-    return F.when(v.isNotNull(), F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1)))
+def bin_of(v: Column, lo: float | Column, hi: float | Column, bins: int) -> Column:
+    """Equal-width bin of ``v`` over [lo, hi]; the top bin holds ``hi``; NULL stays NULL.
+
+    A value belongs to the bin whose edges ``lo + i*w`` and ``lo + (i+1)*w`` hold
+    it, closed below; the quotient alone can be off by one at an edge.
+    """
+    lo, w = F.lit(lo), (F.lit(hi) - F.lit(lo)) / F.lit(bins)
+    near = F.floor((v - lo) / w).cast("int")
+    at = F.when(v < lo + near * w, near - 1).when(v >= lo + (near + 1) * w, near + 1).otherwise(near)
+    return F.when(v.isNotNull(), F.greatest(F.lit(0), F.least(at, F.lit(bins - 1))))
 
 
 def histogram(df: DataFrame, value: Column, bins: int = 10) -> DataFrame:

@@ -249,15 +249,6 @@ def approx_distinct(df: DataFrame, key: str, value: str, out: str, rsd: float =
     )
 
 
-def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Equal-width bin of ``v`` over [lo, hi]; the top bin holds ``hi``; NULL stays NULL.
-
-    ``least`` skips NULL arguments, so a NULL value is guarded explicitly.
-    """
-    w = (hi - lo) / F.lit(bins)
-    return F.when(v.isNotNull(), F.least(F.floor((v - lo) / w).cast("int"), F.lit(bins - 1)))
-
-
 def _cell_counts(k: int, bins: int):
     """Per-batch joint bin counts of every column pair of ``k`` bin columns."""
     ia, ib = np.triu_indices(k, 1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators import regression as R
-from vitalspark.operators.stats import bin_index
+from vitalspark.operators.profile import bin_of
 from vitalspark.operators.clean import fit_labels
 from vitalspark.plans.prepare import FEATURES, LABEL, LABELS, LOG_LABEL, STATUS, STATUS_CODE, model_table
 from vitalspark.session import new_run_dir
@@ -172,8 +172,8 @@ def predicted_vs_actual_density(spark: SparkSession, base: str) -> DataFrame:
         pts.join(bounds, "model")
         .select(
             "model",
-            bin_index(F.col("prediction"), F.col("plo"), F.col("phi"), 10).alias("bin_pred"),
-            bin_index(F.col("actual"), F.col("alo"), F.col("ahi"), 10).alias("bin_actual"),
+            bin_of(F.col("prediction"), F.col("plo"), F.col("phi"), 10).alias("bin_pred"),
+            bin_of(F.col("actual"), F.col("alo"), F.col("ahi"), 10).alias("bin_actual"),
         )
         .groupBy("model", "bin_pred", "bin_actual")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -35,8 +35,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV files, one per partition, without an index.
 
     NULL is an empty unquoted field, an empty string a quoted empty field,
-    and fields holding separators, quotes, line breaks or outer spaces are
-    quoted with inner quotes doubled.
+    and fields holding separators, quotes or line breaks are quoted with inner
+    quotes doubled. Outer spaces are kept without quotes.
     """
     (
         df.write.format("csv")

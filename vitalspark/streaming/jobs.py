@@ -31,12 +31,11 @@ from vitalspark.operators.sizing import broadcast_if_small, materialized
 from vitalspark.plans import prepare
 from vitalspark.session import list_dirs, path_exists
 
-MAX_FILES_PER_TRIGGER = 2
 
-
-def arrivals(spark: SparkSession, landing: str, schema: StructType, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def arrivals(spark: SparkSession, landing: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet record files landing in ``landing``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+    files = spark.readStream.schema(schema)
+    return (files.option("maxFilesPerTrigger", max_files) if max_files else files).parquet(landing)
 
 
 def run_to_end(writer) -> None:
