@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,8 +91,29 @@ def test_score_all_rows_covers_every_model_row(spark, base):
     assert scored.where(F.col("prediction").isNull()).count() == 0
 
 
-def test_profile_panel_counts(spark, base):
-    rows = spark.read.parquet(f"{base}/indicator_panel.parquet").count()
-    prof = analysis.profile_panel(spark, base).collect()
-    assert [r.ordinal for r in prof] == list(range(27))
-    assert all(r.n_present + r.n_missing == rows for r in prof)
+def test_profile_panel_has_right_values_in_every_section(spark, base):
+    rows = spark.read.parquet(f"{base}/indicator_panel.parquet").toPandas()
+    life = rows.life_expectancy
+    found = {}
+    for r in analysis.profile_panel(spark, base).collect():
+        assert found.setdefault((r.section, r.col_name, r.item), r.value) == r.value
+    assert {k[0] for k in found} == {
+        "shape", "schema", "statistics", "text_range", "correlation", "frequency", "group_mean", "histogram"
+    }
+    assert found["shape", None, "n_rows"] == len(rows) and found["shape", None, "n_cols"] == 27
+    assert sorted(v for k, v in found.items() if k[0] == "schema") == list(range(27))
+    for c in rows.columns:
+        assert found["statistics", c, "n_missing"] == rows[c].isna().sum()
+        assert found["statistics", c, "n_present"] == rows[c].notna().sum()
+    assert found["statistics", "life_expectancy", "mean"] == pytest.approx(life.mean())
+    assert found["statistics", "life_expectancy", "stddev"] == pytest.approx(life.std())
+    assert found["text_range", "status", min(rows.status.dropna())] == 0
+    assert found["correlation", "schooling", "life_expectancy"] == pytest.approx(rows.schooling.corr(life))
+    for key in ("country", "status"):
+        counts = rows[key].value_counts(dropna=False)
+        assert {k[2]: v for k, v in found.items() if k[:2] == ("frequency", key)} == {
+            None if pd.isna(k) else k: n for k, n in counts.items()
+        }
+    assert found["group_mean", "year", "2007"] == pytest.approx(life[rows.year == 2007].mean())
+    bins = [v for k, v in found.items() if k[:2] == ("histogram", "life_expectancy")]
+    assert len(bins) == 10 and sum(bins) == life.notna().sum()

@@ -29,6 +29,23 @@ def present(df: DataFrame, name: str) -> Column:
     return x
 
 
+def corr_pair(df: DataFrame, a: str, b: str) -> DataFrame:
+    """One row ``(n, corr)``: Pearson over the rows where both columns are present.
+
+    NULL below two such rows or where either column is constant.
+    """
+    both = df.select(present(df, a).alias("x"), present(df, b).alias("y")).where("x IS NOT NULL AND y IS NOT NULL")
+    sums = both.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("x", "y").alias("cov"),
+        (F.stddev_pop("x") * F.stddev_pop("y")).alias("spread"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
+    )
+    # Spark's own corr fails on a constant column in ANSI mode.
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / F.col("spread")))
+    return sums.select("n", F.when(F.col("varies") & (F.col("spread") > 0), r).alias("corr"))
+
+
 def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``(keys..., col_name, n, corr)`` of every column in ``cols`` with ``target``.
 

@@ -3,7 +3,9 @@ reports over the raw panel and the model-ready table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators import profile as P
@@ -21,8 +23,7 @@ FIRST_YEAR, LAST_YEAR = 2000, 2015
 
 def corr_pair_schooling_life(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of schooling with life expectancy over raw rows."""
-    df = panel(spark, base)
-    return S.corr_with(df, LABEL, ["schooling"]).select("n", "corr")
+    return S.corr_pair(panel(spark, base), "schooling", LABEL)
 
 
 def corr_with_target(spark: SparkSession, base: str) -> DataFrame:
@@ -211,18 +212,57 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _entries(table: DataFrame, *entries: tuple[str, str | Column, Column, Column]) -> DataFrame:
+    """Profile rows (section, col_name, item, value), one of each entry per row of ``table``."""
+    rows = [
+        F.struct(
+            F.lit(section).alias("section"),
+            (F.lit(name) if isinstance(name, str) else name).alias("col_name"),
+            item.cast("string").alias("item"),
+            value.cast("double").alias("value"),
+        )
+        for section, name, item, value in entries
+    ]
+    return table.select(F.inline(F.array(*rows)))
+
+
 def profile_panel(spark: SparkSession, base: str) -> DataFrame:
-    """One profile row per panel column: position, type, present and missing
-    counts, summary statistics and the correlation with life expectancy."""
+    """Profile of the panel in long form: ``(section, col_name, item, value)``.
+
+    Sections: ``shape`` (rows and columns), ``schema`` (type and position),
+    ``statistics`` (counts, mean, deviation and range), ``text_range`` (least
+    text as 0, greatest as 1), ``correlation`` with life expectancy,
+    ``frequency`` and ``group_mean`` of life expectancy per country, year and
+    status, and ``histogram`` (rows per bin, named by its lower edge).
+    """
     df = panel(spark, base)
-    shape = P.column_profile(df)
-    stats = P.describe_columns(df).drop("n")
-    corr = S.corr_with(df, LABEL, numeric_names(df, ["record_id"])).select(
-        "col_name", F.col("corr").alias("corr_with_life")
-    )
-    # Each part has one row per column, so both joins broadcast.
-    return (
-        shape.join(F.broadcast(stats), "col_name", "left")
-        .join(F.broadcast(corr), "col_name", "left")
-        .orderBy("ordinal")
-    )
+    name = F.col("col_name")
+    shape = P.table_shape(df)
+    columns, stats = P.column_profile(df), P.describe_columns(df)
+    parts = [
+        _entries(shape, *(("shape", F.lit(None).cast("string"), F.lit(c), F.col(c)) for c in shape.columns)),
+        _entries(
+            columns,
+            ("schema", name, F.col("dtype"), F.col("ordinal")),
+            *(("statistics", name, F.lit(c), F.col(c)) for c in ("n_present", "n_missing")),
+        ),
+        _entries(
+            stats.where("min_text IS NULL"),
+            *(("statistics", name, F.lit(c), F.col(c)) for c in ("mean", "stddev", "min_num", "max_num")),
+        ),
+        _entries(
+            stats.where("min_text IS NOT NULL"),
+            *(("text_range", name, F.col(c), F.lit(i)) for i, c in enumerate(("min_text", "max_text"))),
+        ),
+        _entries(
+            S.corr_with(df, LABEL, numeric_names(df, ["record_id"])),
+            ("correlation", name, F.lit(LABEL), F.col("corr")),
+        ),
+    ]
+    for key in ("country", YEAR, "status"):
+        groups = P.group_mean(df, [key], LABEL)
+        entries = (("frequency", "n_rows"), ("group_mean", "mean_life"))
+        parts.append(_entries(groups, *((section, key, F.col(key), F.col(c)) for section, c in entries)))
+    for key in (LABEL, YEAR):
+        parts.append(_entries(P.histogram(df, F.col(key)), ("histogram", key, F.col("bin_lo"), F.col("n"))))
+    return reduce(DataFrame.union, parts)

@@ -86,8 +86,13 @@ def batch_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_model_table(spark: SparkSession, base: str) -> DataFrame:
-    """The model-ready table of the curated rows (lazy, not written)."""
-    return prepare.model_table(C.latest_per_key(panel(spark, base)))
+    """The model-ready table of the curated rows.
+
+    The curated rows are stored without the columns that the model table drops,
+    as it reads them twice: for the status codes and for the rows.
+    """
+    latest = C.latest_per_key(panel(spark, base)).drop(*prepare.STAGE1_DROP)
+    return prepare.model_table(write_table(latest, new_run_dir(spark, "curated_rows")))
 
 
 def prepare_curated_model_table(spark: SparkSession, base: str) -> DataFrame:
