@@ -24,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.llm.stored import stored
 from vitalspark.llm.word_hashes import mix
+from vitalspark.operators.sizing import broadcast_if_small
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -125,7 +127,7 @@ def labelled_sample(docs: DataFrame) -> DataFrame:
     known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("hash"))
     # About twice the documents needed pass, however many there are, and the lowest hashes of these are taken.
     share = known.groupBy("lang").agg((2 * SAMPLE_DOCS / F.count("*")).alias("share"))
-    few = known.join(share, "lang").where(F.col("hash") < (F.col("share") - 0.5) * 2.0**64)
+    few = known.join(broadcast_if_small(stored(share, "language-shares")), "lang").where(F.col("hash") < (F.col("share") - 0.5) * 2.0**64)
     return few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
 
 
