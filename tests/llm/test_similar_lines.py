@@ -12,7 +12,7 @@ def similar(a, b):
 def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
     rng = random.Random(4)
     words = [a + b + "x" * rng.randrange(4) for a in "bcdfghjk" for b in "aeiou"]
-    lines = [[rng.choice(words) for _ in range(rng.choice([3, 5, 9, 14, 30]))] for _ in range(25)]
+    lines = [[rng.choice(words) for _ in range(rng.choice([1, 3, 4, 5, 9, 14, 30]))] for _ in range(25)]
     texts = []
     for _ in range(60):
         own = []
@@ -27,7 +27,7 @@ def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
     got = {r.doc_id: r for r in line_report(docs).collect()}
     assert len(got) == len(rows) and got[90].n_lines == 0 and got[92].n_removed == 0
     order = sorted(rows, key=lambda r: -1 if r[0] is None else r[0])
-    every = [(i, k, set(line.split())) for i, t, _ in order if t for k, line in enumerate(t.split("\n")) if len(set(line.split())) >= 5]
+    every = [(i, k, set(line.split())) for i, t, _ in order if t for k, line in enumerate(t.split("\n")) if line.split()]
     gone = lambda i, k: k in got[i].removed
     assert sum(r.n_removed for r in got.values()) == sum(gone(i, k) for i, k, _ in every) > 40
     for n, (i, k, own) in enumerate(every):
@@ -42,3 +42,8 @@ def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
         kept = [line for k, line in enumerate(t.split("\n")) if not gone(i, k)] if t is not None else None
         assert left.get(i) == ("\n".join(kept) if kept else None)
     assert line_report(docs.limit(0)).count() == 0
+
+
+def test_short_lines_are_removed_too(spark):
+    docs = spark.createDataFrame([(1, "home\nred green blue tall\none two three"), (2, "home\n\nred green blue tall tree\none two four\nthree two one\n")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_report(docs).collect()} == {1: [], 2: [0, 2, 4]}

@@ -13,8 +13,8 @@ doc_id and place. Everything runs on built-in functions.
    of their rarest words. Lengths, positions and a bit sketch of the words rule
    out most pairs before their texts are read and compared exactly.
 
-Lines under ``MIN_WORDS`` different words stay, as do NULL texts. Rows equal in
-doc_id and text are one document. Other columns play no part.
+Lines without words stay, as do NULL texts. Rows equal in doc_id and text are one
+document. Other columns play no part.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from vitalspark.llm.stored import stored
 from vitalspark.operators.sizing import broadcast_if_small
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
 SEPARATORS = r"[\x20\x09-\x0D]+"
 COUNTERS = 1 << 16
 # A counter is frequent from this share of all words on, so at most 1000 are.
@@ -94,7 +93,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (doc, line) of the lines to remove; ``doc`` is the hash of doc_id and text."""
     frequent = frequent_counters(docs)
-    sets = _lines(docs).select("doc_id", "doc", "line", _by_rarity(F.col("words"), frequent).alias("words")).where(F.size("words") >= MIN_WORDS)
+    sets = _lines(docs).select("doc_id", "doc", "line", _by_rarity(F.col("words"), frequent).alias("words")).where(F.size("words") > 0)
     size = F.size("words")
     prefix = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
     sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
@@ -106,13 +105,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     classes = stored(lines.groupBy("class").agg(first, F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")), "line-classes")
 
     entries = lambda table, words: table.select("class", "at", "size", "sketch", F.posexplode(words).alias("place", "word"))
-    near = entries(classes, F.slice("prefix", 1, HUB_WORDS))
+    # A smaller set is only similar to its equals, which are its class.
+    joined = classes.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
+    near = entries(joined, F.slice("prefix", 1, HUB_WORDS))
     hub = near.groupBy("word").agg(F.min(F.struct("at", "size", "sketch", "place")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("word", "hub.*")
     with_hub = near.alias("x").join(hub.alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
     gone = _verified(with_hub.select(F.col("x.class").alias("later"), F.col("x.at").alias("later_at"), F.col("y.at").alias("earlier_at")), docs, similarity)
     gone = stored(gone.withColumnRenamed("later", "class"), "lines-like-the-first")
 
-    left = entries(classes.join(gone, "class", "left_anti"), "prefix")
+    left = entries(joined.join(gone, "class", "left_anti"), "prefix")
     pairs = left.alias("x").join(left.alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
     more = _verified(pairs.select(F.col("x.class").alias("later"), F.col("x.at").alias("later_at"), F.col("y.at").alias("earlier_at")), docs, similarity)
     gone = gone.union(more).withColumn("gone", F.lit(True))
