@@ -9,7 +9,7 @@ def similar(a, b):
     return len(a & b) >= 0.8 * len(a | b)
 
 
-def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
+def test_lines_are_removed_exactly_if_an_earlier_one_is_similar(spark):
     rng = random.Random(4)
     words = [a + b + "x" * rng.randrange(4) for a in "bcdfghjk" for b in "aeiou"]
     lines = [[rng.choice(words) for _ in range(rng.choice([1, 3, 4, 5, 9, 14, 30]))] for _ in range(25)]
@@ -31,10 +31,7 @@ def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
     gone = lambda i, k: k in got[i].removed
     assert sum(r.n_removed for r in got.values()) == sum(gone(i, k) for i, k, _ in every) > 40
     for n, (i, k, own) in enumerate(every):
-        if gone(i, k):
-            assert any(similar(own, other) for _, _, other in every[:n])
-        else:
-            assert not any(similar(own, other) for j, m, other in every[:n] if not gone(j, m))
+        assert gone(i, k) == any(similar(own, other) for _, _, other in every[:n])
     cut = without_repeated_lines(docs)
     assert cut.columns == docs.columns
     left = {r.doc_id: r.text for r in cut.collect()}
@@ -47,3 +44,12 @@ def test_removed_lines_have_an_earlier_match_and_none_left_are_similar(spark):
 def test_short_lines_are_removed_too(spark):
     docs = spark.createDataFrame([(1, "home\nred green blue tall\none two three"), (2, "home\n\nred green blue tall tree\none two four\nthree two one\n")], "doc_id long, text string")
     assert {r.doc_id: r.removed for r in line_report(docs).collect()} == {1: [], 2: [0, 2, 4]}
+
+
+def test_a_removed_line_still_counts_as_an_earlier_match(spark):
+    first = "evergreen mountains whispering a b c d e f g".split()
+    second = [*first[:-1], "h"]
+    third = [*second[:-2], "i", "h"]
+    assert similar(set(first), set(second)) and similar(set(second), set(third)) and not similar(set(first), set(third))
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate((first, second, third))], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_report(docs).collect()} == {0: [], 1: [0], 2: [0]}

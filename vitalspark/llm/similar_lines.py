@@ -1,16 +1,16 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words. Afterwards no two lines left are similar
-(Jaccard 0.8 or more), and every removed line is similar to an earlier one, by
-doc_id and place. Everything runs on built-in functions.
+A line is the set of its words. A line is removed exactly if it is similar
+(Jaccard 0.8 or more) to an earlier one, by doc_id and place, whether that one is
+removed itself or not. Everything runs on built-in functions.
 
 1. Words are ordered by rarity: frequent words, of which there can only be a
    bounded number, come last, and of the others longer ones are rarer.
 2. Lines with the same words are one class, whatever their number.
 3. Each class is compared with the first one that has a rare word in common,
    which settles large groups of near copies without comparing them all.
-4. The rest is joined on the words of its prefixes: similar sets must share one
-   of their rarest words. Lengths, positions and a bit sketch of the words rule
+4. The rest is joined with all on the words of the prefixes: similar sets must share
+   one of their rarest words. Lengths, positions and a bit sketch of the words rule
    out most pairs before their texts are read and compared exactly.
 
 Lines without words stay, as do NULL texts. Rows equal in doc_id and text are one
@@ -114,7 +114,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     gone = stored(gone.withColumnRenamed("later", "class"), "lines-like-the-first")
 
     left = entries(joined.join(gone, "class", "left_anti"), "prefix")
-    pairs = left.alias("x").join(left.alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
+    pairs = left.alias("x").join(entries(joined, "prefix").alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
     more = _verified(pairs.select(F.col("x.class").alias("later"), F.col("x.at").alias("later_at"), F.col("y.at").alias("earlier_at")), docs, similarity)
     gone = gone.union(more).withColumn("gone", F.lit(True))
 
