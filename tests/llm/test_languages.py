@@ -11,7 +11,7 @@ SYLLABLES = {"aa": "the and ing er th wh st ou", "bb": "le é eau qui ent ai oi
 
 
 def test_probabilities_of_all_next_signs_sum_to_one():
-    model = languages.CharacterModel(["abab abba baab", "bab"])
+    model = languages.CharacterModel(*languages.counted_runs(["abab abba baab", "bab"]))
     for before in ("", "a", "ab", "zz"):
         signs = [languages._signs([before + c])[0] for c in "ab q"]
         ends = [np.exp2(model.log2(languages._grams(s), np.array([len(s) - 1])))[0] for s in (signs[0], signs[1], languages._signs([before + "q"])[0])]
@@ -36,3 +36,13 @@ def test_held_out_accuracy_and_texts_without_letters(spark):
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) >= 0.98 * len(held)
     assert all(0 <= r.score <= 1 for r in got) and {r.lang_pred for r in got if r.doc_id in (500, 501)} == {"und"}
     assert {r.lang_pred for r in languages.predict_with_held_out(docs.withColumn("lang", docs.lang.substr(9, 1)).where("false")).collect()} == set()
+
+
+def test_whole_texts_are_learned_not_only_their_openings(spark):
+    rng = random.Random(3)
+    text = lambda lang: " ".join("".join(rng.choice(SYLLABLES[lang].split()) for _ in range(2)) for _ in range(80))
+    opening = "all rights reserved " * 250
+    docs = spark.createDataFrame([(i, opening + text(lang), lang) for i, lang in enumerate(list(SYLLABLES) * 10)], "doc_id long, text string, lang string")
+    truth = dict(enumerate(list(SYLLABLES) * 5))
+    got = languages.predict(spark.createDataFrame([(i, text(lang)) for i, lang in truth.items()], "doc_id long, text string"), languages.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == truth

@@ -1,13 +1,14 @@
 """Language of documents by Kneser-Ney character models.
 
 One interpolated Kneser-Ney model per language is fitted on a bounded sample of
-labelled documents: the ``SAMPLE_DOCS`` with the lowest hash per language, the
-first ``SAMPLE_CHARS`` characters of each. Its counts lie in sorted arrays of
-64-bit n-gram hashes, a few MB per language, which are sent to the executors.
+labelled documents: the whole texts of the ``SAMPLE_DOCS`` with the lowest hash per
+language. Tasks count the different runs of ``ORDER`` signs in them, and only these
+counts are collected. A model lies in sorted arrays of 64-bit n-gram hashes, a few
+MB per language, which are sent to the executors.
 
 Every document is scored on its whole text, letters only. The language with the
 lowest cross-entropy per character wins. Entropies become a probability with a
-scale calibrated on sampled documents that the fit left out, and ``rejected``
+scale calibrated on all pieces of sampled documents that the fit left out, and ``rejected``
 marks predictions under ``REJECT_BELOW``.
 
 A NULL text or one without letters is ``und``, as is every text when no row is
@@ -17,10 +18,12 @@ for a prediction. Repeated rows each get a row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ from vitalspark.operators.sizing import broadcast_if_small
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_DOCS = 1000
-SAMPLE_CHARS = 4000
+PIECE_CHARS = 60
 REJECT_BELOW = 0.6
 UNDETERMINED = "und"
 BLOCK_CHARS = 2 << 20
@@ -71,19 +74,30 @@ def _grams(signs: np.ndarray) -> list[np.ndarray]:
     return grams
 
 
+def counted_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of ``ORDER`` signs in ``texts`` (runs x signs), start marks included, and how often each is there."""
+    signs, _ = _signs(texts)
+    real = np.flatnonzero(signs != START)
+    _, one, count = np.unique(_grams(signs)[ORDER][real], return_index=True, return_counts=True)
+    return signs[real[one][:, None] + np.arange(1 - ORDER, 1)], count
+
+
 class CharacterModel:
-    """Per order: sorted hashes of n-grams with counts, and of contexts with their totals and numbers of different followers."""
+    """Per order: sorted hashes of n-grams with counts, and of contexts with their totals and numbers of different followers.
+
+    Learned from different runs of ``ORDER`` signs and how often each was ``seen``.
+    """
 
-    def __init__(self, texts: list[str]):
-        signs, _ = _signs(texts)
-        grams = _grams(signs)
-        real = np.flatnonzero(signs != START)
+    def __init__(self, runs: np.ndarray, seen: np.ndarray):
+        grams = _grams(runs.ravel())
+        last = np.arange(len(runs)) * ORDER + ORDER - 1
         self.orders = []
-        self.letters = max(1, len(np.unique(signs[real])))
+        self.letters = max(1, len(np.unique(runs[:, -1])))
         for n in range(1, ORDER + 1):
             # Below the highest order an n-gram counts once for each sign it was seen after.
-            at = real if n == ORDER else real[np.unique(grams[n + 1][real], return_index=True)[1]]
-            keys, place, count = np.unique(grams[n][at], return_index=True, return_counts=True)
+            at = last if n == ORDER else last[np.unique(grams[n + 1][last], return_index=True)[1]]
+            keys, place, key = np.unique(grams[n][at], return_index=True, return_inverse=True)
+            count = np.bincount(key, seen if n == ORDER else None)
             context = grams[n - 1][at[place] - 1]
             contexts, owner = np.unique(context, return_inverse=True)
             self.orders.append((keys, count.astype(np.float32), contexts, np.bincount(owner, count).astype(np.float32), np.bincount(owner).astype(np.float32)))
@@ -122,30 +136,68 @@ def probabilities(bits: np.ndarray, scale: float) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame) -> DataFrame:
-    """Rows (lang, text) of a bounded number of labelled documents per language; ``docs`` has doc_id, text and lang."""
+    """Rows (lang, text, left_out) of a bounded number of labelled documents per language; ``docs`` has doc_id, text and lang.
+
+    Every fifth one is left out of the fit, where a language has five.
+    """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    left_out = (F.col("rank") % 5 == 1) & (F.count("*").over(Window.partitionBy("lang")) >= 5)
     known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("hash"))
     # About twice the documents needed pass, however many there are, and the lowest hashes of these are taken.
     share = known.groupBy("lang").agg((2 * SAMPLE_DOCS / F.count("*")).alias("share"))
     few = known.join(broadcast_if_small(stored(share, "language-shares")), "lang").where(F.col("hash") < (F.col("share") - 0.5) * 2.0**64)
-    return few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    return few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("lang", "text", left_out.alias("left_out"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """The texts of each language in blocks of about ``BLOCK_CHARS``."""
+    for batch in batches:
+        held: dict[str, list[str]] = {}
+        size = 0
+        for lang, text in zip(batch.column("lang"), batch.column("text")):
+            held.setdefault(lang.as_py(), []).append(text.as_py())
+            size += len(held[lang.as_py()][-1])
+            if size >= BLOCK_CHARS:
+                yield from held.items()
+                held, size = {}, 0
+        yield from held.items()
+
+
+def _runs_counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, texts in _blocks(batches):
+        runs, count = counted_runs(texts)
+        halves = np.ascontiguousarray(runs).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), *map(pa.array, halves.T.copy()), pa.array(count)], ["lang", "start", "end", "count"])
+
+
+def _scale(left_out: DataFrame, names: list[str], models: list[CharacterModel]) -> float:
+    """The scale under which the true languages of all pieces of the texts are most probable."""
+    shared = left_out.sparkSession.sparkContext.broadcast(models)
+
+    def losses(batches):
+        for lang, texts in _blocks(batches):
+            for text in texts if lang in names else []:
+                # Short pieces, as long texts are all told apart and say nothing on the scale.
+                bits, _ = cross_entropies([text[i : i + PIECE_CHARS] for i in range(0, len(text), PIECE_CHARS)], shared.value)
+                loss = [-np.log(np.maximum(probabilities(bits, scale)[:, names.index(lang)], 1e-9)).sum() for scale in SCALES]
+                yield pa.RecordBatch.from_arrays([pa.array(SCALES, pa.int64()), pa.array(loss, pa.float64())], ["scale", "loss"])
+
+    best = left_out.mapInArrow(losses, "scale long, loss double").groupBy("scale").agg(F.sum("loss").alias("loss")).orderBy("loss", "scale").first()
+    return float(best.scale) if best else 1.0
 
 
 def fit(docs: DataFrame) -> tuple[list[str], list[CharacterModel], float]:
     """Languages, their models and the scale of probabilities, learned from ``docs`` (doc_id, text, lang)."""
-    texts: dict[str, list[str]] = {}
-    for row in labelled_sample(docs).toLocalIterator():
-        texts.setdefault(row.lang, []).append(row.text)
-    names = sorted(texts)
-    models = [CharacterModel([t for i, t in enumerate(texts[x]) if i % 5 or len(texts[x]) < 5]) for x in names]
-    # Short pieces, as long texts are all told apart and say nothing on the scale.
-    left_out = [(k, t[:60]) for k, x in enumerate(names) for t in texts[x][::5]]
-    if not left_out:
-        return [], [], 1.0
-    bits, _ = cross_entropies([t for _, t in left_out], models)
-    right = (np.arange(len(left_out)), np.array([k for k, _ in left_out]))
-    loss = lambda scale: -np.log(np.maximum(probabilities(bits, scale)[right], 1e-9)).mean()
-    return names, models, float(min(SCALES, key=loss))
+    sample = stored(labelled_sample(docs), "labelled-texts")
+    runs = sample.where("not left_out").mapInArrow(_runs_counted, "lang string, start long, end long, count long")
+    counts = runs.groupBy("lang", "start", "end").agg(F.sum("count").alias("count")).toArrow()
+    names = sorted(counts.column("lang").unique().to_pylist())
+    models = []
+    for name in names:
+        own = counts.filter(pc.equal(counts.column("lang"), name))
+        halves = np.stack([own.column(c).to_numpy() for c in ("start", "end")], axis=1)
+        models.append(CharacterModel(halves.view(np.uint32), own.column("count").to_numpy()))
+    return names, models, _scale(sample.where("left_out"), names, models) if names else 1.0
 
 
 def predict(docs: DataFrame, fitted: tuple[list[str], list[CharacterModel], float]) -> DataFrame:
