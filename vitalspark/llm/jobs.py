@@ -1,14 +1,15 @@
 """One job per operator over the tables of a folder: ``job(spark, base) -> DataFrame``.
 
-``base`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and
-``benchmark.parquet`` (item_id, text).
+``base`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
+``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalspark.llm import backoff, byte_pairs, contamination, languages, near_duplicates, personal_data, quality, repeated_passages, similar_lines, token_lengths
+from vitalspark.llm import backoff, byte_pairs, contamination, languages, near_duplicates, personal_data, quality, repeated_passages, similar_lines, token_lengths, top_search
 from vitalspark.llm.vocabulary import shared_ranks
 
 
@@ -65,3 +66,8 @@ def repeated_passages_in_documents(spark: SparkSession, base: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Score of every document under a model of the others."""
     return backoff.score_documents(_documents(spark, base))
+
+
+def top_matching_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five highest-scoring other vectors of every fiftieth one."""
+    return top_search.top_matches(spark.read.parquet(f"{base}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
