@@ -72,7 +72,7 @@ def test_compare_models_scores_match_residuals(spark):
     res = (
         models.residuals(spark, base)
         .groupBy("label", "model")
-        .agg(F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"), F.count(F.lit(1)).alias("n"), F.var_pop("actual").alias("spread"))
         .collect()
     )
     assert len(res) == 8
@@ -80,7 +80,7 @@ def test_compare_models_scores_match_residuals(spark):
         s = scores[(r.label, r.model)]
         assert s.n_test == r.n
         assert s.rmse == pytest.approx(r.rmse, rel=1e-9)
-        assert s.r2 is None or s.r2 <= 1.0
+        assert s.r2 == pytest.approx(1 - r.rmse**2 / r.spread, rel=1e-9)
 
 
 def test_split_is_repeatable_and_about_seventy_percent(spark):

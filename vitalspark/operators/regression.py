@@ -78,20 +78,19 @@ class Fit:
         return out
 
 
+def hash_number(salt: str, key: Column) -> Column:
+    """The first 8 hex digits of md5('<salt>:<key>') as a number."""
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def hash_split(key: Column, seed: int = 42, train_percent: int = 70) -> Column:
-    """'train' or 'test' from the first 8 hex digits of md5('<seed>:<key>') mod 100.
+    """'train' or 'test' from ``hash_number`` mod 100.
 
     The side depends on the key alone, never on partitioning or row order,
     so every rerun and every recomputed task agrees.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
-
-
-def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
-    """Add the MLlib feature vector ``out`` packed from ``features`` in order."""
-    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
+    return F.when(hash_number(str(seed), key) % 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
 class TrainingError(ValueError):

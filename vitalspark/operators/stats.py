@@ -1,34 +1,24 @@
 """Correlation, trend, quantile, distinct-count and joint-density operators.
 
-Pearson screens reduce each task's rows to pairwise-complete moment sums
-(vectorised over Arrow batches) that Spark adds up, so a screen of k
-columns is one scan and one tiny shuffle, not k actions, and the
-per-row work is a few array operations rather than k aggregate buffers.
+Pearson screens merge the pairwise moments of each task (``moments``), so a
+screen of k columns is one scan and one tiny shuffle, not k actions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
+from vitalspark.operators.moments import pair_moments, pearson, present
 from vitalspark.operators.profile import bin_of, q, value_range
 
 
-def present(df: DataFrame, name: str) -> Column:
-    """Column ``name`` as a double, NaN read as NULL."""
-    dtype = df.schema[name].dataType
-    x = q(name).cast("double")
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(~F.isnan(q(name)), x)
-    return x
-
-
 def corr_pair(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row ``(n, corr)``: Pearson over the rows where both columns are present.
 
@@ -47,172 +37,32 @@ def corr_pair(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def corr_with(df: DataFrame, target: str, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """``(keys..., col_name, n, corr)`` of every column in ``cols`` with ``target``.
-
-    Pearson over the rows where both values are present, from per-task
-    moment sums (see ``pair_moments``); with ``keys`` the screen runs
-    within each group, and since every task reduces its rows to one small
-    row per group and pair before the shuffle, a hot group costs no more
-    than any other.
-    """
-    allcols = [target] + [c for c in cols if c != target]
-    idx = {c: i for i, c in enumerate(allcols)}
-    pairs = [(idx[c], 0) for c in cols]
-    mom = pair_moments(df, allcols, pairs, keys)
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(allcols)], "a int, col_name string")
-    order = df.sparkSession.createDataFrame([(idx[c], k) for k, c in enumerate(cols)], "a int, pos int")
-    out = mom.select(*keys, "a", "n", pearson_from_moments().alias("corr"))
-    # Both lookups have one row per column, bounded by the schema width.
-    return (
-        out.join(F.broadcast(names), "a")
-        .join(F.broadcast(order), "a")
-        .orderBy(*keys, "pos")
-        .select(*keys, "col_name", "n", "corr")
-    )
-
+    """``(keys..., col_name, n, corr)`` of every column in ``cols`` with ``target``, in the order of ``cols``.
 
-def pair_moments(
-    df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[int, int]], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Pairwise-complete moment sums ``(keys..., a, b, n, sa, sb, saa, sbb, sab)``.
-
-    For each listed pair of column positions (a, b), summed over the rows
-    where both are present: the count, the sums and the sums of squares and
-    products of the columns centred on their overall means. Each task
-    reduces each Arrow batch with vectorised numpy to one row per group and
-    pair; Spark adds them up. The means come from one prior aggregate (k
-    numbers), so the sums keep their precision whatever the magnitudes.
+    Pearson over the rows where both values are present. With ``keys`` the
+    screen runs within each group; without, an empty table gives n = 0 for
+    every column.
     """
-    vals = [present(df, c).alias(f"v{i}") for i, c in enumerate(cols)]
-    narrow = df.select(*[q(k).alias(k) for k in keys], *vals)
-    means = narrow.agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
-    centres = np.asarray([float(v) if v is not None else 0.0 for v in means])
-    ia = np.asarray([p[0] for p in pairs], dtype=np.int64)
-    ib = np.asarray([p[1] for p in pairs], dtype=np.int64)
-    names = [f"v{i}" for i in range(len(cols))]
-    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-
-    def sums(pdf: pd.DataFrame) -> dict:
-        x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan) - centres
-        m = ~np.isnan(x)
-        x = np.where(m, x, 0.0)
-        both = (m[:, ia] & m[:, ib]).astype(np.float64)
-        xa, xb = x[:, ia] * both, x[:, ib] * both
-        return {
-            "a": ia.astype(np.int32),
-            "b": ib.astype(np.int32),
-            "n": both.sum(0).round().astype(np.int64),
-            "sa": xa.sum(0),
-            "sb": xb.sum(0),
-            "saa": (xa * xa).sum(0),
-            "sbb": (xb * xb).sum(0),
-            "sab": (xa * xb).sum(0),
-        }
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if not keys:
-                yield pd.DataFrame(sums(pdf))
-                continue
-            for gkey, part in pdf.groupby(list(keys), dropna=False, sort=False):
-                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                out = pd.DataFrame(sums(part))
-                for k, v in zip(keys, gkey):
-                    out.insert(0, k, None if pd.isna(v) else v)
-                yield out[[*keys, *out.columns.drop(list(keys))]]
-
-    schema = (key_schema + ", " if keys else "") + (
-        "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double"
-    )
-    part = narrow.mapInPandas(run, schema)
-    return part.groupBy(*keys, "a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-
-
-def pearson_from_moments() -> Column:
-    """Pearson r from moment-sum columns; NULL below two pairs or at zero variance.
-
-    A variance that is zero up to rounding of the sums counts as zero; a
-    column paired with itself gives exactly 1.
-    """
-    n = F.col("n")
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    cab = F.col("sab") - F.col("sa") * F.col("sb") / n
-    ok = (n >= 2) & (va > F.col("saa") * 1e-12) & (vb > F.col("sbb") * 1e-12)
-    return F.when(
-        ok,
-        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(va * vb)))
-        ),
-    )
-
-
-def _moment_sums(cols: Sequence[str], centres: Sequence[float]):
-    """Per-batch pairwise-complete moment sums of centred columns."""
-    k = len(cols)
-    ia, ib = np.triu_indices(k)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[list(cols)].to_numpy(dtype=np.float64, na_value=np.nan) - np.asarray(centres)
-            m = ~np.isnan(x)
-            x = np.where(m, x, 0.0)
-            mf = m.astype(np.float64)
-            n = mf.T @ mf
-            sx = x.T @ mf
-            sxx = (x * x).T @ mf
-            sxy = x.T @ x
-            yield pd.DataFrame(
-                {
-                    "a": ia.astype(np.int32),
-                    "b": ib.astype(np.int32),
-                    "n": n[ia, ib].round().astype(np.int64),
-                    "sa": sx[ia, ib],
-                    "sb": sx.T[ia, ib],
-                    "saa": sxx[ia, ib],
-                    "sbb": sxx.T[ia, ib],
-                    "sab": sxy[ia, ib],
-                }
-            )
-
-    return run
+    moments = pair_moments(df, [target, *cols], [(0, i) for i in range(1, len(cols) + 1)], keys)
+    names = df.sparkSession.createDataFrame([(i, c, c == target) for i, c in enumerate(cols, 1)], "b int, col_name string, is_target boolean")
+    # One row per column, bounded by the schema width.
+    found = moments.join(F.broadcast(names), "b", "inner" if keys else "right")
+    corr = F.when(F.col("is_target") & pearson().isNotNull(), F.lit(1.0)).otherwise(pearson())
+    return found.orderBy(*keys, "b").select(*keys, "col_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), corr.alias("corr"))
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """All ordered pairs ``(col_a, col_b, n, corr)``, diagonal included.
+    """All ordered pairs ``(col_a, col_b, n, corr)``, diagonal included, over the rows where both are present.
 
-    Each task reduces its rows to pairwise-complete moment sums of the
-    columns (a few matrix products over an Arrow batch); Spark adds the
-    per-task sums, so only k*(k+1)/2 small rows per batch are shuffled
-    whatever the row count. Columns are centred on their overall means
-    (one prior aggregate) so the sums do not lose precision. Only the upper
-    triangle is computed; the lower one is its mirror.
+    Only the upper triangle is computed; the lower one is its mirror. An empty
+    table gives n = 0 for every pair.
     """
-    vals = [present(df, c).alias(f"v{i}") for i, c in enumerate(cols)]
-    narrow = df.select(*vals)
-    means = narrow.agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
-    centres = [float(v) if v is not None else 0.0 for v in means]
-    names = [f"v{i}" for i in range(len(cols))]
-    sums = narrow.mapInPandas(
-        _moment_sums(names, centres),
-        "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double",
-    )
-    tot = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-    pairs = tot.select("a", "b", "n", pearson_from_moments().alias("corr"))
-    mirrored = pairs.unionByName(
-        pairs.where(F.col("a") != F.col("b")).select(
-            F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr"
-        )
-    )
-    # One row per column, bounded by the schema width.
-    lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, name string")
-    la = F.broadcast(lookup.select(F.col("i").alias("a"), F.col("name").alias("col_a")))
-    lb = F.broadcast(lookup.select(F.col("i").alias("b"), F.col("name").alias("col_b")))
-    return mirrored.join(la, "a").join(lb, "b").select("col_a", "col_b", "n", "corr")
+    moments = pair_moments(df, cols, list(combinations_with_replacement(range(len(cols)), 2)))
+    found = moments.select("a", "b", "n", pearson().alias("corr"))
+    names = [(min(i, j), max(i, j), x, y) for i, x in enumerate(cols) for j, y in enumerate(cols)]
+    # One row per pair of columns, bounded by the schema width.
+    every = df.sparkSession.createDataFrame(names, "a int, b int, col_a string, col_b string")
+    return every.join(F.broadcast(found), ["a", "b"], "left").select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr")
 
 
 def linear_trend(df: DataFrame, key: str, y: str, x: str) -> DataFrame:
