@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import clean_amount
@@ -48,6 +48,26 @@ def upsert_latest(
     return latest_per_key(current.unionByName(incoming.select(*current.columns)), key, order)
 
 
+def versions(df: DataFrame, watched: Sequence[str], key: Sequence[str] = NATURAL_KEY, order: Sequence[str] = ORDER) -> DataFrame:
+    """One row per record: its key, its place among the key's versions and the time it was in force.
+
+    ``order`` is the time of arrival and the record id. A version ends when the
+    next one arrives; the last has no end. ``changed_columns`` names the
+    ``watched`` columns that differ from the version before, where two NULLs or
+    two NaNs are equal. Copies of a record count once and rows with NULL in the
+    key are left out.
+    """
+    arrived, record = order
+    whole = df.select(record, *key, arrived, *watched).dropna(subset=list(key))
+    # Copies meet by record, so they never add to the versions of a key.
+    distinct = latest_per_key(whole, (*key, record), (arrived,))
+    by_age = Window.partitionBy(*key).orderBy(arrived, record)
+    before = distinct.select("*", F.row_number().over(by_age).alias("version_no"), F.lead(arrived).over(by_age).alias("valid_to"), F.lag(F.struct(*watched)).over(by_age).alias("__before"))
+    changes = F.array(*[F.when(~F.col(c).eqNullSafe(F.col("__before")[c]), F.lit(c)) for c in watched])
+    changed = F.when(F.col("version_no") == 1, F.array().cast("array<string>")).otherwise(F.array_compact(changes))
+    return before.select(record, *key, "version_no", F.col(arrived).alias("valid_from"), "valid_to", changed.alias("changed_columns"))
+
+
 # The validation rules, in report order.
 RULES = (
     "unknown_country",

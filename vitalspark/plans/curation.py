@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import curate as C
 from vitalspark.operators import regression as R
+from vitalspark.operators.profile import numeric_names
 from vitalspark.operators.sizing import broadcast_if_small
+from vitalspark.operators.stats import corr_with
 from vitalspark.plans import prepare
 from vitalspark.plans.models import SPLIT, fitted
 from vitalspark.session import new_run_dir
+from vitalspark.sources.keyed_table import KeyedTable, buckets_for
 from vitalspark.sources.tables import areas, countries, panel
 
 MERGE_CUTOFF = dt.datetime(2010, 1, 1)
@@ -37,24 +40,26 @@ def dedupe_panel_latest(spark: SparkSession, base: str) -> DataFrame:
     return write_table(curated, new_run_dir(spark, "curated_panel"), C.NATURAL_KEY)
 
 
-def merge_into_curated(spark: SparkSession, rows: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, str]:
-    """Build the curated table from rows received before ``cutoff``, then
-    upsert the later rows into it as a new table version.
-
-    Returns the merged table and the folder holding its versions.
-    """
-    root = new_run_dir(spark, "curated_merge")
+def merge_into_curated(spark: SparkSession, rows: DataFrame, cutoff: dt.datetime) -> KeyedTable:
+    """Build the curated table from rows received before ``cutoff``, then merge the later rows into it."""
     before = rows.where(F.col("received_at") < F.lit(cutoff))
     later = rows.where(F.col("received_at") >= F.lit(cutoff))
-    initial = write_table(C.latest_per_key(before), f"{root}/v0", C.NATURAL_KEY)
-    merged = write_table(C.upsert_latest(initial, later), f"{root}/v1", C.NATURAL_KEY)
-    return merged, root
+    table = KeyedTable(spark, new_run_dir(spark, "curated_merge"), rows.schema, buckets_for(before.count()))
+    table.merge(before)
+    table.merge(later)
+    return table
 
 
 def merge_late_records(spark: SparkSession, base: str) -> DataFrame:
-    """Curated table of early arrivals with late arrivals upserted into it."""
-    merged, _ = merge_into_curated(spark, panel(spark, base), MERGE_CUTOFF)
-    return merged
+    """Curated table of early arrivals with late arrivals merged into it."""
+    return merge_into_curated(spark, panel(spark, base), MERGE_CUTOFF).read()
+
+
+def panel_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each (country, area, year) with the time it was in force, written as a table."""
+    rows = panel(spark, base)
+    watched = rows.columns[rows.columns.index("status") : rows.columns.index("schooling") + 1]
+    return write_table(C.versions(rows, watched), new_run_dir(spark, "revision_history"), C.NATURAL_KEY)
 
 
 def validate_panel_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -111,6 +116,12 @@ def compare_models_curated(spark: SparkSession, base: str) -> DataFrame:
     return R.score_metrics(rows, fits, F.col(SPLIT))
 
 
+def curated_corr_with_target(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of every column of the curated model table with life expectancy."""
+    df = curated_model_table(spark, base)
+    return corr_with(df, prepare.LABEL, numeric_names(df, ["record_id"]))
+
+
 def country_name_variants(spark: SparkSession, base: str) -> DataFrame:
     """Stored country texts that are a listed country only after trimming
     outer white space and folding case, with the listed name and row count.
