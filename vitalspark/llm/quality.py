@@ -139,6 +139,12 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (``text`` column) that every rule keeps, with their columns unchanged."""
+    """The rows of ``docs`` (``text`` column) that every rule keeps, with their columns unchanged.
+
+    NULL and empty texts fail, repeated rows are judged alike, and extra
+    columns pass through. Memory follows the longest text.
+    """
     row = docs.select(F.struct("*").alias("row"), F.col("text"))
-    return quality_report(row, "row").where("kept").select("row.*")
+    # A filter right on the verdict would measure each text again for every count in it.
+    judged = quality_report(row, "row").select("row", F.explode(F.array("kept")).alias("kept"))
+    return judged.where("kept").select("row.*")

@@ -4,14 +4,13 @@ A line is the set of its words. A line is removed exactly if it is similar
 (Jaccard 0.8 or more) to an earlier one, by doc_id and place, whether that one is
 removed itself or not. Everything runs on built-in functions.
 
-1. Words are ordered by rarity: frequent words, of which there can only be a
-   bounded number, come last, and of the others longer ones are rarer.
+1. Words are counted, and those of a line ordered by rarity.
 2. Lines with the same words are one class, whatever their number.
 3. Each class is compared with the first one that has a rare word in common,
    which settles large groups of near copies without comparing them all.
 4. The rest is joined with all on the words of the prefixes: similar sets must share
-   one of their rarest words. Lengths, positions and a bit sketch of the words rule
-   out most pairs before their texts are read and compared exactly.
+   one of their rarest words. Lengths, positions and parities of the words rule out
+   most pairs before their texts are read and compared exactly.
 
 Lines without words stay, as do NULL texts. Rows equal in doc_id and text are one
 document. Other columns play no part.
@@ -19,6 +18,8 @@ document. Other columns play no part.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,101 +27,115 @@ from vitalspark.llm.stored import stored
 from vitalspark.operators.sizing import broadcast_if_small
 
 SIMILARITY = 0.8
-SEPARATORS = r"[\x20\x09-\x0D]+"
-COUNTERS = 1 << 16
-# A counter is frequent from this share of all words on, so at most 1000 are.
-FREQUENT_SHARE = 0.001
+#: Characters other than the space that separate words.
+SEPARATORS = "\t\n\x0b\x0c\r"
+# Words are counted in this many counters, a power of two; each takes one byte in every task.
+COUNTERS = 1 << 18
 HUB_WORDS = 3
 MAX_BROADCAST_LINES = 500_000
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, doc, line, content), with a hash ``doc`` of doc_id and text."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text")
+    return texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+
+
+def _words(text: str) -> Column:
+    # One character to split at is much faster than a pattern.
+    return F.array_remove(F.split(F.translate(text, SEPARATORS, " " * len(SEPARATORS)), " "), "")
+
+
 def _counter(word: Column) -> Column:
     return F.hash(word).bitwiseAND(F.lit(COUNTERS - 1))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, doc, line, words), with a hash ``doc`` of doc_id and text."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    lines = texts.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.select("doc_id", "doc", "line", F.array_remove(F.split("content", SEPARATORS), "").alias("words"))
-
+def word_ranks(docs: DataFrame) -> bytes:
+    """How frequent the words of each counter are, from 0 (absent) to 127, on a logarithmic scale.
 
-def frequent_counters(docs: DataFrame) -> list[int]:
-    """Hashes of words that make up much of the corpus."""
-    words = docs.select(F.explode(F.split("text", SEPARATORS)).alias("word"))
-    counts = stored(words.groupBy(_counter(F.col("word")).alias("counter")).count(), "word-counters")
-    least = counts.agg(F.sum("count")).first()[0] or 0
-    return [r.counter for r in counts.where(F.col("count") >= max(1, least * FREQUENT_SHARE)).collect()]
+    Every word of every text is counted. Words that share a counter share a
+    rank, which costs some speed but no match.
+    """
+    words = docs.select(F.explode(_words("text")).alias("word"))
+    counts = words.groupBy(_counter(F.col("word")).alias("counter")).count().collect()
+    most, ranks = max((r["count"] for r in counts), default=1), bytearray(COUNTERS)
+    for r in counts:
+        ranks[r["counter"]] = round(127 * log(r["count"] + 1) / log(most + 1))
+    return bytes(ranks)
 
 
-def _by_rarity(words: Column, frequent: list[int]) -> Column:
-    """The different words as sorted numbers, the rarest lowest: 6 bits of rarity over 57 bits of hash."""
-    rank = lambda w: F.when(_counter(w).isin(*frequent), 63).otherwise(62 - F.least(F.length(w), F.lit(62)))
-    number = lambda w: F.shiftleft(rank(w).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 7))
-    return F.sort_array(F.array_distinct(F.transform(words, number)))
+def _by_rarity(words: Column, ranks: bytes) -> Column:
+    """The different words as sorted numbers, the rarest lowest: 7 bits of rank over 56 bits of hash."""
+    rank = lambda w: F.ascii(F.substring(F.lit(ranks), _counter(w) + 1, F.lit(1)).cast("string"))
+    number = lambda w: F.shiftleft(rank(w).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
+    return F.sort_array(F.transform(F.array_distinct(words), number))
 
 
-def _least_overlap(a: Column, b: Column, similarity: float) -> Column:
-    return F.ceil((a + b) * similarity / (1 + similarity) - 1e-9)
+def _parities(words: str) -> Column:
+    """63 bits: whether an odd number of the words falls on each. Two sets differ in no fewer words than bits."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), (w % 63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
 def _not_ruled_out(similarity: float) -> Column:
-    """Length, position and sketch filters on a pair x, y of prefix entries."""
-    need = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
-    other = F.col("x.size") + F.col("y.size") - 2 * need
+    """Length, position and parity filters on a pair x, y of prefix entries."""
+    sizes = F.col("x.size") + F.col("y.size")
+    other = sizes - 2 * F.ceil(sizes * similarity / (1 + similarity) - 1e-9)
     return (
         (F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size") - 1e-9)
         & (F.col("x.place") + F.col("y.place") <= other)
-        & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= other)
+        & (F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities"))) <= other)
     )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the later classes of ``pairs`` (later, later_at, earlier_at) whose words are similar enough."""
+def _similar_to_earlier(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The numbers of the classes of ``pairs`` (a, b) whose first line is similar to that of the other, which comes before it."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    at = pairs.select(F.col("later_at").alias("at")).union(pairs.select("earlier_at")).distinct()
-    wanted = broadcast_if_small(stored(at.select(F.col("at.doc").alias("doc"), F.col("at.line").alias("line")), "wanted-lines"), MAX_BROADCAST_LINES)
-    found = _lines(docs).join(wanted, ["doc", "line"]).select("doc", "line", F.array_distinct("words").alias("words"))
-    found = stored(found.dropDuplicates(["doc", "line"]), "line-words")
-    side = lambda name: found.select(F.struct("doc", "line").alias(f"{name}_key"), F.col("words").alias(f"{name}_words"))
-    key = lambda name: F.struct(F.col(f"{name}_at.doc").alias("doc"), F.col(f"{name}_at.line").alias("line"))
-    both = pairs.select("later", key("later").alias("later_key"), key("earlier").alias("earlier_key"))
-    both = both.join(side("later"), "later_key").join(side("earlier"), "earlier_key")
-    shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    return both.where(shared >= similarity * (F.size("later_words") + F.size("earlier_words") - shared)).select("later").distinct()
+    either = pairs.select(F.col("a").alias("number")).union(pairs.select("b")).distinct()
+    wanted = stored(classes.select("number", "at").join(either, "number").select("number", "at.doc", "at.line"), "wanted-lines")
+    found = _lines(docs).join(broadcast_if_small(wanted, MAX_BROADCAST_LINES), ["doc", "line"])
+    found = stored(found.select("number", F.struct("doc_id", "doc", "line").alias("at"), F.array_distinct(_words("content")).alias("words")).dropDuplicates(["number"]), "line-words")
+    side = lambda name: found.select(F.col("number").alias(name), F.col("at").alias(f"{name}_at"), F.col("words").alias(f"{name}_words"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    shared = F.explode(F.array(F.size(F.array_intersect("a_words", "b_words")))).alias("shared")
+    sizes = both.select("a", "b", (F.col("a_at") > F.col("b_at")).alias("a_later"), (F.size("a_words") + F.size("b_words")).alias("sizes"), shared)
+    similar = sizes.where(F.col("shared") >= similarity * (F.col("sizes") - F.col("shared")))
+    return stored(similar.select(F.when(F.col("a_later"), F.col("a")).otherwise(F.col("b")).alias("number")).distinct(), "later-lines")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (doc, line) of the lines to remove; ``doc`` is the hash of doc_id and text."""
-    frequent = frequent_counters(docs)
-    sets = _lines(docs).select("doc_id", "doc", "line", _by_rarity(F.col("words"), frequent).alias("words")).where(F.size("words") > 0)
+    ranks = word_ranks(docs)
+    with_words = _lines(docs).where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+    sets = with_words.select("doc_id", "doc", "line", _by_rarity(_words("content"), ranks).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    lines = stored(
-        sets.select(F.struct("doc_id", "doc", "line").alias("at"), F.xxhash64("words").alias("class"), size.alias("size"), sketch.alias("sketch"), prefix.alias("prefix")),
-        "lines",
-    )
-    first = F.min("at").alias("at")
-    classes = stored(lines.groupBy("class").agg(first, F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")), "line-classes")
-
-    entries = lambda table, words: table.select("class", "at", "size", "sketch", F.posexplode(words).alias("place", "word"))
+    # Prefix words only bring lines together, so short hashes do.
+    short = F.transform(prefix, lambda w: F.hash(w))
+    lines = stored(sets.select("doc_id", "doc", "line", F.xxhash64("words").alias("class"), size.alias("size"), _parities("words").alias("parities"), short.alias("prefix")), "lines")
+    first = F.min(F.struct("doc_id", "doc", "line")).alias("at")
+    classes = lines.groupBy("class").agg(first, *[F.first(c).alias(c) for c in ("size", "parities", "prefix")])
+    # Numbers that count up take less room than hashes wherever a class is named.
+    classes = stored(classes.withColumn("number", F.monotonically_increasing_id()), "line-classes")
+
+    entry = ("number", F.coalesce("at.doc_id", F.lit(-(2**63))).alias("doc_id"), "size", "parities")
+    entries = lambda table, words: table.select(*entry, F.posexplode(words).alias("place", "word"))
     # A smaller set is only similar to its equals, which are its class.
     joined = classes.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
     near = entries(joined, F.slice("prefix", 1, HUB_WORDS))
-    hub = near.groupBy("word").agg(F.min(F.struct("at", "size", "sketch", "place")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("word", "hub.*")
-    with_hub = near.alias("x").join(hub.alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
-    gone = _verified(with_hub.select(F.col("x.class").alias("later"), F.col("x.at").alias("later_at"), F.col("y.at").alias("earlier_at")), docs, similarity)
-    gone = stored(gone.withColumnRenamed("later", "class"), "lines-like-the-first")
-
-    left = entries(joined.join(gone, "class", "left_anti"), "prefix")
-    pairs = left.alias("x").join(entries(joined, "prefix").alias("y"), "word").where((F.col("x.at") > F.col("y.at")) & _not_ruled_out(similarity))
-    more = _verified(pairs.select(F.col("x.class").alias("later"), F.col("x.at").alias("later_at"), F.col("y.at").alias("earlier_at")), docs, similarity)
-    gone = gone.union(more).withColumn("gone", F.lit(True))
-
-    kept = classes.join(gone, "class", "left").where("gone is null").select("at")
-    marked = lines.select("at").join(kept.withColumn("kept", F.lit(True)), "at", "left")
-    return marked.where("kept is null").select("at.doc", "at.line").distinct()
+    hub = near.groupBy("word").agg(F.min(F.struct("doc_id", "number", "size", "parities", "place")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("word", "hub.*")
+    with_hub = near.alias("x").join(hub.alias("y"), "word").where((F.col("x.number") != F.col("y.number")) & _not_ruled_out(similarity))
+    pair = (F.col("x.number").alias("a"), F.col("y.number").alias("b"))
+    gone = _similar_to_earlier(with_hub.select(*pair), classes, docs, similarity)
+
+    left = entries(joined.join(gone, "number", "left_anti"), "prefix")
+    pairs = left.alias("x").join(entries(joined, "prefix").alias("y"), "word")
+    pairs = pairs.where((F.col("x.number") != F.col("y.number")) & (F.col("x.doc_id") >= F.col("y.doc_id")) & _not_ruled_out(similarity))
+    gone = gone.union(_similar_to_earlier(pairs.select(*pair), classes, docs, similarity)).distinct().withColumn("gone", F.lit(True))
+
+    known = classes.select("class", "at", "number").join(gone, "number", "left").select("class", "at", F.col("gone").isNotNull().alias("gone"))
+    every = lines.select("class", "doc", "line", F.struct("doc_id", "doc", "line").alias("own")).join(known, "class")
+    return every.where(F.col("gone") | (F.col("own") != F.col("at"))).select("doc", "line").distinct()
 
 
 def line_report(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
