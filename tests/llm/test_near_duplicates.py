@@ -53,7 +53,7 @@ def test_classes_match_a_comparison_of_every_pair(spark, monkeypatch):
     assert len(edges) > 100 and len(set(want.values())) > 20
     table = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, docs)], "doc_id long, text string, node string")
     for pairs in (8, -1):
-        monkeypatch.setattr(near_duplicates, "PAIRS_PER_DOCUMENT", pairs)
+        monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", pairs)
         got = near_duplicates.near_duplicate_classes(table).collect()
         assert {r.doc_id: r.class_id for r in got} == want and len(got) == len(docs)
         assert all(r.kept == (r.class_id == r.doc_id) for r in got)
@@ -70,6 +70,27 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicates.near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    base = [f"w{i}" for i in range(40)]
+    near, other = " ".join([*base, "more"]), " ".join(f"v{i}" for i in range(40))
+    base = " ".join(base)
+    rows = [(1, base, "a"), (2, near, "b"), (2, other, "c"), (2, other, "c"), (None, "p q r s t u", "d"), (3, "p q r s t u", "e"), (5, None, "f"), (5, None, "f"), (6, " ", "g")]
+    got = near_duplicates.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert got.columns == ["doc_id", "text", "row"]
+    assert sorted(r.row for r in got.collect()) == ["a", "c", "d", "f", "f", "g"]
+
+
+def test_lower_similarities_find_their_pairs(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(40):
+        own = [f"{k}x{i}" for i in range(60)]
+        rows += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(own[: rng.randrange(36, 58)]))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), 0.5)
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
+    assert near_duplicates.band_rows(0.8) == 4 and near_duplicates.band_rows(0.5) == 2
+
+
 def test_signatures_estimate_the_weighted_similarity():
     rng = np.random.default_rng(7)
     keys = np.arange(60, dtype=np.uint64) * np.uint64(977)

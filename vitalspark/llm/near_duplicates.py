@@ -39,15 +39,27 @@ from vitalspark.llm.stored import stored
 from vitalspark.operators.sizing import broadcast_if_small
 
 SIMILARITY = 0.8
-BANDS = 24
-BAND_ROWS = 4
-# Pairs per document up to which what is left of the bands is compared at once,
+#: Registers of a signature, which are cut into bands of equal length.
+REGISTERS = 96
+#: Chance at most that no band of two documents agrees though they are just similar enough.
+MISSED = 1e-5
+# Pairs per band member up to which what is left of the bands is compared at once,
 # and the steps after which it is in any case.
-PAIRS_PER_DOCUMENT = 8
+PAIRS_PER_MEMBER = 1
 HUB_STEPS = 4
-# Share of equal registers under which a pair is not compared exactly: five
-# standard deviations below what documents of similarity 0.8 have.
-LEAST_AGREEMENT = 0.6
+
+
+def band_rows(similarity: float) -> int:
+    """The longest bands that miss a pair of this similarity with a chance of ``MISSED`` at most."""
+    fits = [r for r in range(1, REGISTERS + 1) if REGISTERS % r == 0 and (1 - similarity**r) ** (REGISTERS // r) <= MISSED]
+    if not fits:
+        raise ValueError(f"{REGISTERS} registers are too few for a similarity of {similarity}")
+    return max(fits)
+
+
+def least_agreement(similarity: float) -> float:
+    """Share of equal registers under which a pair is not compared exactly: five standard deviations below the similarity."""
+    return similarity - 5 * math.sqrt(similarity * (1 - similarity) / REGISTERS)
 
 
 def bag_signatures(keys: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -108,29 +120,39 @@ def _scaled(n: int, by: int) -> np.uint64:
     return np.uint64(n * by % 2**64)
 
 
-def _signatures(batches):
-    """Per row doc_id, node and bands; under four shingles no other text is similar enough for bands to matter."""
-    for batch in batches:
-        for part, data, bounds in text_chunks(batch, "text"):
-            words = hash_words(data, bounds, lower=True)
-            found, n = shingles(words), part.num_rows
-            keys, weights, owner = _sorted_bags(found, n)
-            size = np.diff(found.first)
-            enough = size[owner] >= 4
-            signature = bag_signatures(keys[enough], weights[enough], owner[enough], n, BANDS * BAND_ROWS)
-            rows = signature.view(np.uint64).reshape(n, BANDS, BAND_ROWS)
-            band = np.arange(BANDS, dtype=np.uint64) + np.zeros((n, 1), np.uint64)
-            for k in range(BAND_ROWS):
-                band = mix(band * np.uint64(31) + rows[:, :, k])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array([x if s else None for x, s in zip(_nodes(words), size)], pa.int64()),
-                    pa.array([list(b) if s >= 4 else [] for b, s in zip(band.view(np.int64).tolist(), size)], pa.list_(pa.int64())),
-                    pa.array([r.tobytes() for r in (mix(signature.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
-                ],
-                ["doc_id", "node", "bands", "sketch"],
-            )
+def _signatures(similarity: float):
+    """Per row doc_id, row, node, bands and sketch (one byte for each register).
+
+    Texts with so few shingles that only equal ones are similar get no bands.
+    """
+    rows, least = band_rows(similarity), math.ceil(similarity / (1 - similarity) - 1e-9) if similarity < 1 else math.inf
+    bands = REGISTERS // rows
+
+    def sign(batches):
+        for batch in batches:
+            for part, data, bounds in text_chunks(batch, "text"):
+                words = hash_words(data, bounds, lower=True)
+                found, n = shingles(words), part.num_rows
+                keys, weights, owner = _sorted_bags(found, n)
+                size = np.diff(found.first)
+                enough = size[owner] >= least
+                signature = bag_signatures(keys[enough], weights[enough], owner[enough], n, REGISTERS)
+                registers = signature.view(np.uint64).reshape(n, bands, rows)
+                band = np.arange(bands, dtype=np.uint64) + np.zeros((n, 1), np.uint64)
+                for k in range(rows):
+                    band = mix(band * np.uint64(31) + registers[:, :, k])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        part.column("row"),
+                        pa.array([x if s else None for x, s in zip(_nodes(words), size)], pa.int64()),
+                        pa.array([list(b) if s >= least else [] for b, s in zip(band.view(np.int64).tolist(), size)], pa.list_(pa.int64())),
+                        pa.array([r.tobytes() for r in (mix(signature.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
+                    ],
+                    ["doc_id", "row", "node", "bands", "sketch"],
+                )
+
+    return sign
 
 
 def _as_sets(batches):
@@ -146,12 +168,16 @@ def _as_sets(batches):
             yield pa.RecordBatch.from_arrays([pa.array(_nodes(words), pa.int64()), pa.array(bags, pa.binary())], ["node", "bag"])
 
 
-def _agreeing(batches):
-    """The pairs of which enough registers agree; registers are one byte each here."""
-    registers = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_ROWS)
-    for batch in batches:
-        same = (registers(batch.column("sketch")) == registers(batch.column("sketch_b"))).mean(axis=1)
-        yield batch.select(["a", "b", "label", "label_b"]).filter(pa.array(same >= LEAST_AGREEMENT))
+def _agreeing(least: float):
+    """The pairs of which at least this share of the registers agree."""
+    registers = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+    def compare(batches):
+        for batch in batches:
+            same = (registers(batch.column("sketch_a")) == registers(batch.column("sketch_b"))).mean(axis=1)
+            yield batch.select(["a", "b", "label", "label_b"]).filter(pa.array(same >= least))
+
+    return compare
 
 
 def _similar(similarity: float):
@@ -184,21 +210,18 @@ def _relabelled(table: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("root", "label")).select(table.columns)
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Rows (doc_id, class_id, kept), one per row of ``docs``.
-
-    ``class_id`` is the lowest doc_id of the class, and ``kept`` marks that
-    document. ``docs`` has doc_id and text; other columns are ignored.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = _kept(texts.mapInArrow(_signatures, "doc_id long, node long, bands array<long>, sketch binary"))
-    bands = signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).select("node", "sketch", F.explode("bands").alias("band"))
+def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
+    """Rows (doc_id, row, label), one per row of ``docs``: a hash of id and text, and the class, NULL for texts without words."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    signed = _kept(texts.mapInArrow(_signatures(similarity), "doc_id long, row long, node long, bands array<long>, sketch binary"))
+    nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"))
+    bands = nodes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = _kept(bands.join(shared, "band").select("band", "node", F.col("node").alias("label"), "sketch"))
+    members = _kept(bands.join(shared, "band").select("band", "node", F.col("node").alias("label")))
 
-    wanted = signed.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = broadcast_if_small(_kept(wanted.select("doc_id").distinct()))
-    sources = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select("text")
+    wanted = _kept(signed.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min_by(F.struct("row", "sketch"), "row").alias("first")).select("node", "first.*"))
+    sketches = wanted.select("node", "sketch")
+    sources = texts.join(broadcast_if_small(wanted.select("row")), "row", "left_semi").select("text")
     bags = _kept(sources.mapInArrow(_as_sets, "node long, bag binary").dropDuplicates(["node"]))
 
     found = docs.sparkSession.createDataFrame([], "node long, label long")
@@ -210,22 +233,36 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         n_pairs, n_members = groups.selectExpr("sum(n * (n - 1) / 2)", "sum(n)").first()
         if not n_members:
             break
-        last = step > HUB_STEPS or n_pairs <= PAIRS_PER_DOCUMENT * n_members
+        last = step > HUB_STEPS or n_pairs <= PAIRS_PER_MEMBER * n_members
         members = members.join(groups, "band")
         if last:
-            other = members.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
-            pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b", "sketch", "sketch_b")
-            pairs = pairs.mapInArrow(_agreeing, "a long, b long, label long, label_b long")
+            other = members.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"))
+            pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b").distinct()
+            # Registers are looked up per pair, not copied into every band.
+            side = lambda name: sketches.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+            pairs = _kept(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_agreeing(least_agreement(similarity)), "a long, b long, label long, label_b long"))
         else:
             pairs = members.where("label != hub_label").select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_label").alias("label"), F.col("label").alias("label_b"))
-        pairs = _kept(pairs.distinct())
+            pairs = _kept(pairs.distinct())
         links = _kept(_linked(pairs.select("a", "b"), bags, similarity).join(pairs, ["a", "b"]).select("label", "label_b"))
         roots = components(links.toDF("a", "b"))
         found = _kept(_relabelled(found, roots).union(roots))
         if last:
             break
-        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label", "sketch"), roots))
-    labelled = signed.select("doc_id", "node").join(found, "node", "left").select("doc_id", F.coalesce("label", "node").alias("label"))
+        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label"), roots))
+    return signed.select("doc_id", "row", "node").join(found, "node", "left").select("doc_id", "row", F.coalesce("label", "node").alias("label"))
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (doc_id, class_id, kept), one per row of ``docs``.
+
+    ``class_id`` is the lowest doc_id of the class, and ``kept`` marks that
+    document. ``docs`` has doc_id and text; other columns are ignored. NULL
+    texts and texts without words are alone in their class, and repeated rows
+    are in one. An empty table gives no rows. A task holds about 200 bytes for
+    each word of its longest text.
+    """
+    labelled = _labelled(docs, similarity)
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return labelled.join(lowest, "label", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept")
@@ -233,6 +270,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a document with a lower doc_id, with their columns unchanged."""
-    gone = near_duplicate_classes(docs, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(_kept(gone)), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class of near duplicates, with its columns unchanged.
+
+    The row with the lowest doc_id stays, NULL counting as lowest; of rows that
+    share it, one does. Of rows equal in doc_id and text any one stays. Rows
+    whose text is NULL or has no words all stay.
+    """
+    labelled = _kept(_labelled(docs, similarity).where("label is not null"))
+    first = labelled.groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    marked = labelled.groupBy("label", "row").agg(F.count("*").alias("n")).join(first, "label")
+    # Rows to drop, and rows that stay but are there several times.
+    odd = _kept(marked.where("row != first.row or n > 1").select("row", (F.col("row") == F.col("first.row")).alias("repeated")))
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    once = docs.withColumn("__row", row).join(broadcast_if_small(odd.select(F.col("row").alias("__row"))), "__row", "left_anti")
+    copies = docs.withColumn("__row", row).join(broadcast_if_small(odd.where("repeated").select(F.col("row").alias("__row"))), "__row", "left_semi")
+    return once.unionByName(copies.dropDuplicates(["__row"])).select(docs.columns)
