@@ -51,7 +51,7 @@ def _counter(word: Column) -> Column:
 
 
 def word_ranks(docs: DataFrame) -> bytes:
-    """How frequent the words of each counter are, from 0 (absent) to 127, on a logarithmic scale.
+    """How frequent the words of each counter are, from 1 (a single occurrence) to 127, on a logarithmic scale.
 
     Every word of every text is counted. Words that share a counter share a
     rank, which costs some speed but no match.
@@ -60,7 +60,7 @@ def word_ranks(docs: DataFrame) -> bytes:
     counts = words.groupBy(_counter(F.col("word")).alias("counter")).count().collect()
     most, ranks = max((r["count"] for r in counts), default=1), bytearray(COUNTERS)
     for r in counts:
-        ranks[r["counter"]] = round(127 * log(r["count"] + 1) / log(most + 1))
+        ranks[r["counter"]] = 1 if r["count"] == 1 else 2 + round(125 * log(r["count"]) / log(most))
     return bytes(ranks)
 
 
@@ -110,27 +110,30 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sets = with_words.select("doc_id", "doc", "line", _by_rarity(_words("content"), ranks).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    # Prefix words only bring lines together, so short hashes do.
-    short = F.transform(prefix, lambda w: F.hash(w))
+    # Prefix words only bring lines together, so short hashes do, and a word that occurs once brings none.
+    short = F.transform(prefix, lambda w: F.when(F.shiftright(w, 56) > 1, F.hash(w)))
     lines = stored(sets.select("doc_id", "doc", "line", F.xxhash64("words").alias("class"), size.alias("size"), _parities("words").alias("parities"), short.alias("prefix")), "lines")
     first = F.min(F.struct("doc_id", "doc", "line")).alias("at")
     classes = lines.groupBy("class").agg(first, *[F.first(c).alias(c) for c in ("size", "parities", "prefix")])
     # Numbers that count up take less room than hashes wherever a class is named.
     classes = stored(classes.withColumn("number", F.monotonically_increasing_id()), "line-classes")
 
-    entry = ("number", F.coalesce("at.doc_id", F.lit(-(2**63))).alias("doc_id"), "size", "parities")
-    entries = lambda table, words: table.select(*entry, F.posexplode(words).alias("place", "word"))
+    entries = lambda table, words, *more: table.select("number", "size", "parities", *more, F.posexplode(words).alias("place", "word")).where("word is not null")
     # A smaller set is only similar to its equals, which are its class.
     joined = classes.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
-    near = entries(joined, F.slice("prefix", 1, HUB_WORDS))
+    near = entries(joined, F.slice("prefix", 1, HUB_WORDS), F.coalesce("at.doc_id", F.lit(-(2**63))).alias("doc_id"))
     hub = near.groupBy("word").agg(F.min(F.struct("doc_id", "number", "size", "parities", "place")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("word", "hub.*")
     with_hub = near.alias("x").join(hub.alias("y"), "word").where((F.col("x.number") != F.col("y.number")) & _not_ruled_out(similarity))
     pair = (F.col("x.number").alias("a"), F.col("y.number").alias("b"))
     gone = _similar_to_earlier(with_hub.select(*pair), classes, docs, similarity)
 
-    left = entries(joined.join(gone, "number", "left_anti"), "prefix")
-    pairs = left.alias("x").join(entries(joined, "prefix").alias("y"), "word")
-    pairs = pairs.where((F.col("x.number") != F.col("y.number")) & (F.col("x.doc_id") >= F.col("y.doc_id")) & _not_ruled_out(similarity))
+    settled = broadcast_if_small(gone.withColumn("settled", F.lit(True)))
+    dealt = entries(joined.join(settled, "number", "left"), "prefix", F.col("settled").isNull().alias("open")).repartition("word")
+    # Lines that are settled need no more matches. A plain filter would move below the exchange, and
+    # both sides would be shuffled; one with a random part stays above it, so that they share one.
+    left = dealt.where(F.when(F.col("open"), F.rand() >= 0))
+    pairs = left.alias("x").join(dealt.alias("y"), "word").where((F.col("x.number") != F.col("y.number")) & _not_ruled_out(similarity))
+    pair = (F.least("x.number", "y.number").alias("a"), F.greatest("x.number", "y.number").alias("b"))
     gone = gone.union(_similar_to_earlier(pairs.select(*pair), classes, docs, similarity)).distinct().withColumn("gone", F.lit(True))
 
     known = classes.select("class", "at", "number").join(gone, "number", "left").select("class", "at", F.col("gone").isNotNull().alias("gone"))
