@@ -52,8 +52,8 @@ def test_classes_match_a_comparison_of_every_pair(spark, monkeypatch):
     want = classes(edges, ids)
     assert len(edges) > 100 and len(set(want.values())) > 20
     table = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, docs)], "doc_id long, text string, node string")
-    for pairs in (8, -1):
-        monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", pairs)
+    for hubs in (8, 1):
+        monkeypatch.setattr(near_duplicates, "HUBS", hubs)
         got = near_duplicates.near_duplicate_classes(table).collect()
         assert {r.doc_id: r.class_id for r in got} == want and len(got) == len(docs)
         assert all(r.kept == (r.class_id == r.doc_id) for r in got)

@@ -12,10 +12,10 @@ generated, some hundreds per document however long it is. Registers of two
 documents agree with a chance equal to their similarity.
 
 Registers are cut into bands, and documents that agree in a band are compared
-exactly. Large bands are not compared pair by pair: all their documents are
-compared with one of them, which then leaves the band, for some steps or until
-what is left is small. Then the pairs not yet in one class are compared, first by
-all their registers.
+exactly, if enough of all registers agree. Bands are not compared pair by pair:
+all their documents are compared with one of them, which settles most copies, then
+with some, and with more in each step. Those leave the band, and a band is done
+when all that is left of it is in one class.
 
 Texts with the same words are one node from the start. Nodes are 64-bit digests
 of the words, so two different texts count as one with a chance of about n^2 / 2^65.
@@ -43,10 +43,8 @@ SIMILARITY = 0.8
 REGISTERS = 96
 #: Chance at most that no band of two documents agrees though they are just similar enough.
 MISSED = 1e-5
-# Pairs per band member up to which what is left of the bands is compared at once,
-# and the steps after which it is in any case.
-PAIRS_PER_MEMBER = 1
-HUB_STEPS = 4
+#: Documents of a band that all others are compared with in the second step; each later step takes twice as many.
+HUBS = 8
 
 
 def band_rows(similarity: float) -> int:
@@ -224,32 +222,28 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
     sources = texts.join(broadcast_if_small(wanted.select("row")), "row", "left_semi").select("text")
     bags = _kept(sources.mapInArrow(_as_sets, "node long, bag binary").dropDuplicates(["node"]))
 
+    side = lambda name: sketches.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     found = docs.sparkSession.createDataFrame([], "node long, label long")
-    for step in count(1):
-        groups = members.groupBy("band").agg(
-            F.min("node").alias("hub"), F.min_by("label", "node").alias("hub_label"), F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        groups = _kept(groups.where("low < high").drop("low", "high"))
-        n_pairs, n_members = groups.selectExpr("sum(n * (n - 1) / 2)", "sum(n)").first()
-        if not n_members:
+    for step in count():
+        unsettled = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+        members = _kept(members.join(unsettled, "band"))
+        if members.isEmpty():
             break
-        last = step > HUB_STEPS or n_pairs <= PAIRS_PER_MEMBER * n_members
-        members = members.join(groups, "band")
-        if last:
-            other = members.select("band", F.col("node").alias("b"), F.col("label").alias("label_b"))
-            pairs = members.join(other, "band").where("node < b and label != label_b").select(F.col("node").alias("a"), "b", "label", "label_b").distinct()
-            # Registers are looked up per pair, not copied into every band.
-            side = lambda name: sketches.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-            pairs = _kept(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_agreeing(least_agreement(similarity)), "a long, b long, label long, label_b long"))
-        else:
-            pairs = members.where("label != hub_label").select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("hub_label").alias("label"), F.col("label").alias("label_b"))
-            pairs = _kept(pairs.distinct())
+        slot = F.pmod(F.xxhash64("node"), F.lit(HUBS << (step - 1) if step else 1))
+        hubs = _kept(members.groupBy("band", slot.alias("slot")).agg(F.min("node").alias("hub"), F.min_by("label", "node").alias("hub_label")))
+        pairs = members.join(hubs, "band").where("label != hub_label")
+        pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"), F.least("hub_label", "label").alias("label"), F.greatest("hub_label", "label").alias("label_b"))
+        # Registers are looked up per pair, not copied into every band.
+        pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+        pairs = _kept(pairs.mapInArrow(_agreeing(least_agreement(similarity)), "a long, b long, label long, label_b long"))
         links = _kept(_linked(pairs.select("a", "b"), bags, similarity).join(pairs, ["a", "b"]).select("label", "label_b"))
-        roots = components(links.toDF("a", "b"))
-        found = _kept(_relabelled(found, roots).union(roots))
-        if last:
-            break
-        members = _kept(_relabelled(members.where("node != hub").select("band", "node", "label"), roots))
+        # Hubs have met everyone in their band and leave it.
+        members = members.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti").select("band", "node", "label")
+        if not links.isEmpty():
+            roots = components(links.toDF("a", "b"))
+            found = _kept(_relabelled(found, roots).union(roots))
+            members = _relabelled(members, roots)
+        members = _kept(members)
     return signed.select("doc_id", "row", "node").join(found, "node", "left").select("doc_id", "row", F.coalesce("label", "node").alias("label"))
 
 
