@@ -6,7 +6,7 @@ removed itself or not. Everything runs on built-in functions.
 
 1. Words are counted, and those of a line ordered by rarity.
 2. Lines with the same words are one class, whatever their number.
-3. Each class is compared with the first one that has a rare word in common,
+3. Each class is compared with a few early ones that have a rare word in common,
    which settles large groups of near copies without comparing them all.
 4. The rest is joined with all on the words of the prefixes: similar sets must share
    one of their rarest words. Lengths, positions and parities of the words rule out
@@ -31,7 +31,8 @@ SIMILARITY = 0.8
 SEPARATORS = "\t\n\x0b\x0c\r"
 # Words are counted in this many counters, a power of two; each takes one byte in every task.
 COUNTERS = 1 << 18
-HUB_WORDS = 3
+# Rare words of a line that lead to its first comparison, and lines of each such word that it is compared with.
+HUB_WORDS, HUBS = 3, 8
 MAX_BROADCAST_LINES = 500_000
 
 
@@ -122,7 +123,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # A smaller set is only similar to its equals, which are its class.
     joined = classes.where(F.col("size") >= similarity * (F.col("size") + 1) - 1e-9)
     near = entries(joined, F.slice("prefix", 1, HUB_WORDS), F.coalesce("at.doc_id", F.lit(-(2**63))).alias("doc_id"))
-    hub = near.groupBy("word").agg(F.min(F.struct("doc_id", "number", "size", "parities", "place")).alias("hub"), F.count("*").alias("n")).where("n > 1").select("word", "hub.*")
+    own = F.struct("doc_id", "number", "size", "parities", "place")
+    firsts = [F.min(F.when(F.pmod("number", F.lit(HUBS)) == k, own)).alias(f"hub{k}") for k in range(HUBS)]
+    hub = near.groupBy("word").agg(F.count("*").alias("n"), *firsts).where("n > 1")
+    hub = hub.select("word", F.explode(F.array_compact(F.array(*[f"hub{k}" for k in range(HUBS)]))).alias("hub")).select("word", "hub.*")
     with_hub = near.alias("x").join(hub.alias("y"), "word").where((F.col("x.number") != F.col("y.number")) & _not_ruled_out(similarity))
     pair = (F.col("x.number").alias("a"), F.col("y.number").alias("b"))
     gone = _similar_to_earlier(with_hub.select(*pair), classes, docs, similarity)
