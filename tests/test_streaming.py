@@ -91,3 +91,9 @@ def test_yearly_trend_stream(spark, waves):
         assert got[r.year][0] == r.n
         assert got[r.year][1] == pytest.approx(r.m, rel=1e-12)
     assert len(got) == want.count()
+
+
+def test_latest_snapshot_skips_half_written_ones(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/batch_id=9")
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/batch_id=10")
+    assert jobs.latest_snapshot(spark, str(tmp_path)).count() == 3

@@ -59,8 +59,8 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot written by the newest micro-batch under ``root``."""
-    dirs = [d for d in list_dirs(spark, root) if "batch_id=" in d]
+    """The newest snapshot under ``root`` that a micro-batch has written in full."""
+    dirs = [d for d in list_dirs(spark, root) if "batch_id=" in d and path_exists(spark, f"{d}/_SUCCESS")]
     newest = max(dirs, key=lambda d: int(d.rsplit("batch_id=", 1)[1]))
     return spark.read.parquet(newest)
 
