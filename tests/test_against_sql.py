@@ -25,6 +25,7 @@ CASES = [
     (profiling.histogram_life_expectancy, S.HISTOGRAM_LIFE_EXPECTANCY_SQL),
     (profiling.global_stats, S.GLOBAL_STATS_SQL),
     (profiling.country_year_mean, S.COUNTRY_YEAR_MEAN_SQL),
+    (profiling.indicator_yearly_trends, S.INDICATOR_YEARLY_TRENDS_SQL),
     (profiling.year_status_mean, S.YEAR_STATUS_MEAN_SQL),
     (profiling.period_trend, S.PERIOD_TREND_SQL),
     (analysis.year_status_report, S.YEAR_STATUS_REPORT_SQL),

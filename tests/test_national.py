@@ -19,6 +19,8 @@ CASES = [
     (N.harmonise_panel, S.HARMONISE_PANEL_SQL),
     (N.build_country_year_table, S.BUILD_COUNTRY_YEAR_TABLE_SQL),
     (N.complete_area_series, S.COMPLETE_AREA_SERIES_SQL),
+    (N.flag_implausible_values, S.FLAG_IMPLAUSIBLE_VALUES_SQL),
+    (N.refresh_country_year_table, S.REFRESH_COUNTRY_YEAR_TABLE_SQL),
 ]
 
 
@@ -100,3 +102,30 @@ def test_completed_series_lie_on_lines_and_stay_when_completed_again(spark):
     for k in {r[0] for r in rows}:
         own = [r[3] for r in rows if r[0] == k and 2000 <= r[1] <= 2009 and r[3] is not None]
         assert all(min(own) <= r.x <= max(own) for r in once.where(F.col("k") == k).collect() if own)
+
+
+def test_flagged_values_are_missing_from_the_cleaned_table(spark):
+    base, root = f"{data_dir()}/sf0.01", new_run_dir(spark, "test-implausible")
+    flagged = {(r.area_code, r.year, r.col_name) for r in N.flag_implausible_values(spark, base, root).collect()}
+    cleaned = {(r.area_code, r.year): r for r in spark.read.parquet(f"{root}/cleaned").collect()}
+    assert flagged
+    for r in spark.read.parquet(f"{root}/conformed").collect():
+        own = cleaned[r.area_code, r.year]
+        for c in N.STEADY:
+            assert own[c] is None if (r.area_code, r.year, c) in flagged else own[c] == r[c] or own[c] != own[c]
+
+
+def test_refreshed_table_equals_one_built_from_all_records(spark):
+    base = f"{data_dir()}/sf0.01"
+    records = N.panel(spark, base)
+    table = N.NationalTable.create(new_run_dir(spark, "test-national"), records, N.areas(spark, base), N.countries(spark, base), 64)
+    table.take_in(records.where(F.col("received_at") < F.lit(dt.datetime(2016, 1, 1))))
+    written = {tuple(r[:2]): r.refreshed for r in table.figures.read().select("country", "year", "refreshed").collect()}
+    late = records.where(F.col("received_at") >= F.lit(dt.datetime(2016, 1, 1)))
+    touched = {(r.country, r.year) for r in table.take_in(late).collect()}
+    assert touched and touched != set(written)
+    assert_same_rows(table.read().collect(), N.build_country_year_table(spark, base).collect(), tol=1e-9)
+    again = {tuple(r[:2]): r.refreshed for r in table.figures.read().select("country", "year", "refreshed").collect()}
+    assert {k for k in again if again[k] != written.get(k)} == touched
+    folders = table.figures.folders()
+    assert table.take_in(late).count() == 0 and table.figures.folders() == folders

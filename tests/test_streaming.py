@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.operators.curate import failures, latest_per_key, rule_flags
+from vitalspark.plans.profiling import country_year_mean
 from vitalspark.session import new_run_dir
 from vitalspark.sources.tables import panel
 from vitalspark.streaming import jobs
 
-from table_rows import data_dir
+from table_rows import assert_same_rows, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,8 @@ def test_latest_snapshot_skips_half_written_ones(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/batch_id=9")
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/batch_id=10")
     assert jobs.latest_snapshot(spark, str(tmp_path)).count() == 3
+
+
+def test_country_year_mean_stream_equals_batch(spark, waves):
+    run = replay(spark, waves, lambda s, r, c: jobs.country_year_mean_stream(s, f"{r}/means", c))
+    assert_same_rows(jobs.latest_snapshot(spark, f"{run}/means").collect(), country_year_mean(spark, waves[0]).collect())

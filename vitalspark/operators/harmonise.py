@@ -129,3 +129,22 @@ def completed_series(df: DataFrame, key: str, time: str, first: int, last: int,
 
     n_filled = sum(((q(v).isNull() & F.coalesce(f"{v}__a", f"{v}__b").isNotNull()).cast("int") for v in values), F.lit(0))
     return near.select(key, time, *keep, "is_recorded", *[line(v).alias(v) for v in values], n_filled.alias("n_filled"))
+
+
+def without_breaks(df: DataFrame, key: str, values: Sequence[str], limit: float = 3.5) -> DataFrame:
+    """``df`` with values that break with the others of their ``key`` set to NULL and listed in ``flagged``.
+
+    A value is flagged if 0.6745 * |value - median| exceeds ``limit`` times the
+    median distance from the median, and that distance is not 0. ``flagged`` has
+    col_name, value, area_median and score (signed). The rows of a key meet in one
+    task, so a key must be bounded, as the years of an area are.
+    """
+    own, types = Window.partitionBy(key), {f.name: f.dataType for f in df.schema.fields}
+    number = lambda c: nan_to_null(q(c), types[c]).cast("double")
+    middles = df.select("*", *[F.median(number(c)).over(own).alias(f"{c}__m") for c in values])
+    apart = lambda c: number(c) - q(f"{c}__m")
+    scales = middles.select("*", *[F.median(F.abs(apart(c))).over(own).alias(f"{c}__d") for c in values])
+    breaks = lambda c: F.coalesce((q(f"{c}__d") > 0) & (0.6745 * F.abs(apart(c)) > limit * q(f"{c}__d")), F.lit(False))
+    entry = lambda c: F.struct(F.lit(c).alias("col_name"), number(c).alias("value"), q(f"{c}__m").alias("area_median"), F.try_divide(0.6745 * apart(c), q(f"{c}__d")).alias("score"))
+    flagged = F.array_compact(F.array(*[F.when(breaks(c), entry(c)) for c in values]))
+    return scales.select(*[F.when(~breaks(c), q(c)).alias(c) if c in values else q(c) for c in df.columns], flagged.alias("flagged"))

@@ -262,6 +262,20 @@ def period_trend(df: DataFrame, period: str, measure: str) -> DataFrame:
     )
 
 
+def measure_trends(df: DataFrame, period: str, measures: dict[str, Column]) -> DataFrame:
+    """Per measure and period: present values, their mean, and the measure's mean over all periods.
+
+    ``measures`` are numbers by name, NULL where missing. All are summed in one
+    scan; the overall means come from the sums per period.
+    """
+    sums = [s for i, x in enumerate(measures.values()) for s in (F.count(x).alias(f"n{i}"), F.sum(x.cast("double")).alias(f"s{i}"))]
+    per = df.where(q(period).isNotNull()).groupBy(q(period).alias(period)).agg(*sums)
+    cells = [F.struct(F.lit(c).alias("col_name"), q(period).alias(period), F.col(f"n{i}").alias("n_valid"), F.col(f"s{i}").alias("s")) for i, c in enumerate(measures)]
+    own = Window.partitionBy("col_name")
+    overall = F.try_divide(F.sum("s").over(own), F.sum("n_valid").over(own))
+    return _rows(per, cells).select("col_name", period, "n_valid", F.try_divide("s", "n_valid").alias("mean_value"), overall.alias("overall_mean"))
+
+
 def numeric_names(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric column names in schema order, without ``exclude``."""
     return [

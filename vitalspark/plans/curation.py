@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import curate as C
@@ -90,13 +90,13 @@ def batch_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def curated_model_table(spark: SparkSession, base: str) -> DataFrame:
-    """The model-ready table of the curated rows.
+def curated_model_table(spark: SparkSession, base: str, **notes: Column) -> DataFrame:
+    """The model-ready table of the curated rows, and ``notes`` taken from their values before any was filled.
 
     The curated rows are stored without the columns that the model table drops,
     as it reads them twice: for the status codes and for the rows.
     """
-    latest = C.latest_per_key(panel(spark, base)).drop(*prepare.STAGE1_DROP)
+    latest = C.latest_per_key(panel(spark, base)).withColumns(notes).drop(*prepare.STAGE1_DROP)
     return prepare.model_table(write_table(latest, new_run_dir(spark, "curated_rows")))
 
 

@@ -471,3 +471,11 @@ JOIN countries c ON lower(trim(p.country, ' \t\n\r')) = lower(trim(c.country, '
 WHERE p.country <> c.country
 GROUP BY p.country, c.country
 """
+
+_MEASURES = [(c, GDP_CLEAN_EXPR if c == "gdp" else c) for c, k in PANEL_COLUMNS if c == "gdp" or k in ("INTEGER", "DOUBLE") and c != "year"]
+INDICATOR_YEARLY_TRENDS_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{c}' AS col_name, year, ({x})::DOUBLE AS v FROM indicator_panel WHERE year IS NOT NULL" for c, x in _MEASURES)}),
+p AS (SELECT col_name, year, CASE WHEN NOT isnan(v) THEN v END AS v FROM v),
+o AS (SELECT col_name, avg(v) AS overall_mean FROM p GROUP BY col_name)
+SELECT col_name, year, count(v)::BIGINT AS n_valid, avg(v) AS mean_value, overall_mean FROM p JOIN o USING (col_name) GROUP BY col_name, year, overall_mean
+"""

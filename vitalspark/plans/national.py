@@ -3,16 +3,29 @@ means weighted by population, and complete yearly series of every area."""
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import harmonise as H
+from vitalspark.operators.curate import latest_per_key
+from vitalspark.operators.sizing import materialized
 from vitalspark.plans.curation import write_table
 from vitalspark.plans.prepare import FEATURES, LABEL, STATUS_CODE
 from vitalspark.session import new_run_dir
+from vitalspark.sources.keyed_table import KeyedTable, buckets_for
 from vitalspark.sources.tables import areas, countries, panel
 
 FIRST_YEAR, LAST_YEAR = 2000, 2015
+COUNTRY_YEAR = ("country", "year")
+REFRESH_CUTOFF = dt.datetime(2010, 1, 1)
+#: Indicators that do not jump from year to year; counts and amounts can.
+STEADY = [
+    "life_expectancy", "adult_mortality", "hepatitis_b", "bmi", "polio", "total_expenditure", "diphtheria",
+    "thinness_1_19_years", "thinness_5_9_years", "income_composition_of_resources", "schooling",
+]
 #: All indicators but population, in table order.
 INDICATORS = [LABEL] + [c for c in FEATURES if c not in ("year", STATUS_CODE)]
 
@@ -55,3 +68,82 @@ def complete_area_series(spark: SparkSession, base: str) -> DataFrame:
     conformed = harmonise_panel(spark, base)
     rows = conformed.select("area_code", "year", "country", *H.indicator_values(conformed, INDICATORS))
     return H.completed_series(rows, "area_code", "year", FIRST_YEAR, LAST_YEAR, INDICATORS, ["country"])
+
+
+def flag_implausible_values(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Values that break with their area's other years.
+
+    Under ``root`` (default: a new folder), ``cleaned`` is the conformed table with
+    these values set to NULL, and ``review`` the table returned.
+    """
+    root = root or new_run_dir(spark, "implausible")
+    cleaned = write_table(H.without_breaks(conformed_panel(spark, base, root), "area_code", STEADY), f"{root}/cleaned")
+    return write_table(cleaned.select(*H.AREA_YEAR, "record_id", F.inline("flagged")), f"{root}/review", H.AREA_YEAR)
+
+
+@dataclass(frozen=True)
+class NationalTable:
+    """A stored country-year table that takes in new records without redoing the rest.
+
+    ``current`` holds the current record of each area and year, in buckets by
+    country and year, and ``figures`` the national figures made from them. A
+    refresh reads and writes only buckets that a changed country-year lies in.
+    """
+
+    registry: DataFrame
+    listed: DataFrame
+    current: KeyedTable
+    figures: KeyedTable
+
+    @classmethod
+    def create(cls, root: str, records: DataFrame, registry: DataFrame, listed: DataFrame, buckets: int) -> NationalTable:
+        """An empty table under ``root`` for records like ``records``."""
+        spark, empty = records.sparkSession, H.conformed_records(H.screened_records(records.limit(0), registry), listed)
+        figures = country_year_means(empty, registry).withColumn("refreshed", F.lit(0).cast("long"))
+        return cls(
+            registry, listed,
+            KeyedTable(spark, f"{root}/current", empty.schema, buckets, H.AREA_YEAR, near=COUNTRY_YEAR),
+            KeyedTable(spark, f"{root}/figures", figures.schema, buckets, COUNTRY_YEAR, order=("refreshed",)),
+        )
+
+    def read(self) -> DataFrame:
+        """The table as ``build_country_year_table`` would make it from all records taken in."""
+        return self.figures.read().drop("refreshed")
+
+    def take_in(self, records: DataFrame) -> DataFrame:
+        """Take in ``records`` and return one row per country and year whose current records changed.
+
+        The figures are written before the records they come from. A refresh that was
+        interrupted in between is repeated in full when the same records are taken in again.
+        """
+        news = materialized(H.conformed_records(H.screened_records(records, self.registry), self.listed))
+        reached = self.current.buckets_of(news)
+        stored = self.current.read(reached)
+        order = F.struct(*self.current.order)
+        known = stored.select(*H.AREA_YEAR, order.alias("known"))
+        newer = (F.col("known").isNull() | (order > F.col("known"))) & ~F.col("record_id").eqNullSafe(F.col("known.record_id"))
+        changed = news.join(known, list(H.AREA_YEAR), "left").where(newer)
+        is_new = F.col("known").isNull()
+        touched = materialized(changed.groupBy(*COUNTRY_YEAR).agg(F.count_if(is_new).alias("n_added"), F.count_if(~is_new).alias("n_replaced")))
+
+        rows = latest_per_key(stored.unionByName(news), H.AREA_YEAR).join(touched, list(COUNTRY_YEAR), "left_semi")
+        before = self.figures.read(reached)
+        refreshed = before.agg(F.coalesce(F.max("refreshed"), F.lit(0))).first()[0] + 1
+        after = materialized(country_year_means(rows, self.registry).withColumn("refreshed", F.lit(refreshed).cast("long")))
+        report = materialized(
+            touched.join(after.select(*COUNTRY_YEAR, "n_areas", F.col(LABEL).alias("life_after")), list(COUNTRY_YEAR))
+            .join(before.select(*COUNTRY_YEAR, F.col(LABEL).alias("life_before")), list(COUNTRY_YEAR), "left")
+            .select(*COUNTRY_YEAR, "n_added", "n_replaced", "n_areas", "life_before", "life_after")
+        )
+        self.figures.merge(after)
+        self.current.merge(news)
+        return report
+
+
+def refresh_country_year_table(spark: SparkSession, base: str) -> DataFrame:
+    """What the records received from 2010 on change in the country-year table built from those before."""
+    records = panel(spark, base)
+    early = records.where(F.col("received_at") < F.lit(REFRESH_CUTOFF))
+    table = NationalTable.create(new_run_dir(spark, "national"), records, areas(spark, base), countries(spark, base), buckets_for(early.count()))
+    table.take_in(early)
+    return table.take_in(records.where(F.col("received_at") >= F.lit(REFRESH_CUTOFF)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from vitalspark.plans.expected_sql import PANEL_COLUMNS
-from vitalspark.plans.national import INDICATORS
+from vitalspark.plans.national import INDICATORS, STEADY
 
 _GDP = r"regexp_replace(regexp_replace(gdp, '[$#,]', '', 'g'), '^\s+|\s+$', '', 'g')"
 _AMOUNT = (
@@ -58,3 +58,32 @@ SELECT g.area_code, g.year, g.country, bool_or(o.year = g.year) AS is_recorded,
        {" + ".join(map(_filled, INDICATORS))} AS n_filled
 FROM g JOIN o USING (area_code) GROUP BY g.area_code, g.year, g.country
 """
+
+_breaks = lambda c: f"""
+SELECT area_code, year, record_id, '{c}' AS col_name, v AS value, m AS area_median, 0.6745 * (v - m) / d AS score FROM (
+  SELECT *, median(abs(v - m)) OVER (PARTITION BY area_code) AS d FROM (
+    SELECT *, median(v) OVER (PARTITION BY area_code) AS m FROM (SELECT area_code, year, record_id, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS v FROM h)))
+WHERE d > 0 AND 0.6745 * abs(v - m) > 3.5 * d"""
+FLAG_IMPLAUSIBLE_VALUES_SQL = f"WITH h AS ({HARMONISE_PANEL_SQL}) {' UNION ALL '.join(map(_breaks, STEADY))}"
+
+
+def _figures_of(records: str) -> str:
+    return BUILD_COUNTRY_YEAR_TABLE_SQL.replace("FROM indicator_panel p", f"FROM {records} p")
+
+
+def _current_of(records: str) -> str:
+    return HARMONISE_PANEL_SQL.replace("FROM indicator_panel p", f"FROM {records} p")
+
+
+REFRESH_COUNTRY_YEAR_TABLE_SQL = f"""
+WITH early AS (SELECT * FROM indicator_panel WHERE received_at < TIMESTAMP '2010-01-01'),
+old AS ({_current_of("early")}), new AS ({_current_of("indicator_panel")}),
+moved AS (
+  SELECT n.country, n.year, count(*) FILTER (WHERE o.record_id IS NULL) AS n_added, count(o.record_id) AS n_replaced
+  FROM new n LEFT JOIN old o ON o.area_code = n.area_code AND o.year = n.year
+  WHERE o.record_id IS DISTINCT FROM n.record_id GROUP BY n.country, n.year
+)
+SELECT m.country, m.year, n_added, n_replaced, a.n_areas, b.life_expectancy AS life_before, a.life_expectancy AS life_after
+FROM moved m JOIN ({_figures_of("indicator_panel")}) a ON a.country = m.country AND a.year = m.year
+LEFT JOIN ({_figures_of("early")}) b ON b.country = m.country AND b.year = m.year
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions.columns import log_transform
+from vitalspark.functions.columns import clean_amount, log_transform, nan_to_null
 from vitalspark.operators import profile as P
 from vitalspark.operators.clean import fill_missing
 from vitalspark.sources.tables import panel
@@ -109,3 +109,10 @@ def year_status_mean(spark: SparkSession, base: str) -> DataFrame:
 def period_trend(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled mean life expectancy per year beside the overall mean."""
     return P.period_trend(panel(spark, base), YEAR, LABEL)
+
+
+def indicator_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of every indicator per year beside its overall mean, the money text read as an amount."""
+    df = panel(spark, base)
+    measures = {f.name: nan_to_null(f.name, f.dataType) for f in df.schema.fields if f.dataType.typeName() in ("integer", "double") and f.name != YEAR}
+    return P.measure_trends(df, YEAR, measures | {"gdp": clean_amount("gdp")})

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,11 @@ def buckets_for(rows: int, bucket_rows: int = 2_000_000, least: int = 16, most:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under ``root``: for each ``key``, the row with the greatest ``order``."""
+    """The table under ``root``: for each ``key``, the row with the greatest ``order``.
+
+    Buckets go by the key, or by the columns ``near``, which are the same in all
+    rows of a key: rows that are read together then lie together.
+    """
 
     spark: SparkSession
     root: str
@@ -39,6 +43,7 @@ class KeyedTable:
     buckets: int
     key: Sequence[str] = NATURAL_KEY
     order: Sequence[str] = ORDER
+    near: Sequence[str] = ()
 
     def _commits(self) -> list[str]:
         return list_dirs(self.spark, f"{self.root}/commits")
@@ -56,6 +61,13 @@ class KeyedTable:
         paths = [path for bucket, path in folders.items() if buckets is None or bucket in set(buckets)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` belong to."""
+        return sorted(r[0] for r in rows.select(self._bucket().alias(BUCKET)).distinct().collect())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.near or self.key)), F.lit(self.buckets)).cast("int")
+
     def merge(self, rows: DataFrame) -> list[int]:
         """Take in ``rows``; return the buckets that were rewritten for it.
 
@@ -63,7 +75,7 @@ class KeyedTable:
         stored row. Rows with NULL in the key are left out. Merging the same
         rows again rewrites nothing.
         """
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        bucket = self._bucket()
         newest = materialized(latest_per_key(rows.select(*self.schema.names), self.key, self.order).withColumn(BUCKET, bucket))
         reached = {r[0] for r in newest.select(BUCKET).distinct().collect()}
         known = self.read(reached).select(*self.key, F.struct(*self.order).alias("__known"))

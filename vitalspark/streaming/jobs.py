@@ -9,7 +9,7 @@ and stop.
 
 No job sets a watermark: records may describe years long past and none may
 be dropped as late. The aggregation state is one row per result key (a
-year, a column, a month and country), which stays small.
+year, a column, a country and year or month), which stays small.
 
 Per-batch writes go to ``.../batch_id=<n>`` folders with overwrite, so a
 micro-batch that is re-run after a failure replaces its own output instead
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from vitalspark.functions.columns import is_missing
 from vitalspark.operators import curate as C
+from vitalspark.operators.profile import group_mean
 from vitalspark.operators.regression import Fit
 from vitalspark.operators.sizing import broadcast_if_small, materialized
 from vitalspark.plans import prepare
@@ -136,6 +137,11 @@ def yearly_trend_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     _snapshot_aggregate(agg, out, checkpoint)
 
 
+def country_year_mean_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Maintain rows, valid values and mean life expectancy per stored country text and year."""
+    _snapshot_aggregate(group_mean(stream, ["country", "year"], "life_expectancy"), out, checkpoint)
+
+
 def missing_counts_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Maintain the missing-value count of every column."""
     fields = stream.schema.fields
