@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from vitalspark.operators.regression import PENALTIES, hash_split
 from vitalspark.plans import analysis, curation, models
 from vitalspark.plans.prepare import FEATURES, LABEL, LOG_LABEL, model_table
 
 from table_rows import data_dir
+from test_models import exact_fit
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +86,14 @@ def test_curated_model_table_and_scores(spark, base):
     assert len(scores) == 8
     assert all(s.n_train + s.n_test == with_code for s in scores)
 
+    rows = curated.where(F.col("status_code").isNotNull()).withColumn("side", hash_split(F.col("record_id"))).toPandas()
+    x, train = rows[FEATURES].to_numpy(float), (rows["side"] == "train").to_numpy()
+    for s in scores:
+        y, penalty = rows[s.label].to_numpy(float), next(p for p in PENALTIES if p.name == s.model)
+        beta, intercept = exact_fit(x[train], y[train], penalty.reg, penalty.alpha)
+        squares = np.mean((y[~train] - intercept - x[~train] @ beta) ** 2)
+        assert (s.rmse, s.r2) == pytest.approx((np.sqrt(squares), 1 - squares / y[~train].var()), rel=1e-4, abs=1e-4)
+
 
 def test_score_all_rows_covers_every_model_row(spark, base):
     scored = models.score_all_rows(spark, base)
