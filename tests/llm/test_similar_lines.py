@@ -2,6 +2,7 @@
 
 import random
 
+from vitalspark.llm import similar_lines
 from vitalspark.llm.similar_lines import line_report, without_repeated_lines
 
 
@@ -53,3 +54,22 @@ def test_a_removed_line_still_counts_as_an_earlier_match(spark):
     assert similar(set(first), set(second)) and similar(set(second), set(third)) and not similar(set(first), set(third))
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate((first, second, third))], "doc_id long, text string")
     assert {r.doc_id: r.removed for r in line_report(docs).collect()} == {0: [], 1: [0], 2: [0]}
+
+
+def test_long_lines_that_only_share_rare_words_are_told_apart_without_their_texts(spark, monkeypatch):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(3000)]
+    lines = [["rare", *rng.sample(words, 150)] for _ in range(40)]
+    copies = [[*line[:-1], f"new{i}"] for i, line in enumerate(lines[:5]) for _ in range(4)]
+    docs = spark.createDataFrame([(i, " ".join([*line, f"own{i}"])) for i, line in enumerate(lines + copies)], "doc_id long, text string")
+    compared, alike = [], similar_lines._alike
+
+    def counted(pairs, of, shared, similarity, *needed):
+        if "words" in needed:
+            compared.append(pairs.count())
+        return alike(pairs, of, shared, similarity, *needed)
+
+    monkeypatch.setattr(similar_lines, "_alike", counted)
+    removed = {r.doc_id for r in line_report(docs).collect() if r.n_removed}
+    assert removed == set(range(40, 60))
+    assert sum(compared) <= len(copies)
