@@ -210,3 +210,12 @@ def test_model_table_has_no_missing_numbers(spark):
 def test_run_dirs_are_fresh(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
     assert uuid.UUID(new_run_dir(spark, "x").rsplit("-", 1)[1])
+
+
+def test_large_partitions_become_several_csv_files(spark, monkeypatch):
+    monkeypatch.setattr("vitalspark.sources.csv.FILE_ROWS", 10)
+    path = new_run_dir(spark, "csv_files")
+    write_csv(spark.range(35).coalesce(1), path)
+    back = read_csv(spark, path)
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.id for r in back.collect()) == list(range(35))

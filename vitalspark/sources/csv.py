@@ -5,7 +5,7 @@ names and values, the reader misreads doubled quotes, and timestamps keep
 only milliseconds. The options below keep every character and every
 microsecond. ``multiLine`` is on because fields may hold line breaks; a
 multi-line CSV file is read by one task, so parallelism comes from the
-number of files, which a Spark writer produces one per partition.
+number of files, so ``write_csv`` limits the rows of each.
 """
 
 from __future__ import annotations
@@ -31,16 +31,22 @@ CSV_OPTIONS = {
 }
 
 
+# Rows of a written file at most.
+FILE_ROWS = 250_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV files, one per partition, without an index.
+    """Write ``df`` as headered CSV files, without an index.
 
     NULL is an empty unquoted field, an empty string a quoted empty field,
     and fields holding separators, quotes or line breaks are quoted with inner
-    quotes doubled. Outer spaces are kept without quotes.
+    quotes doubled. Outer spaces are kept without quotes. A partition of more
+    than ``FILE_ROWS`` rows becomes several files, as each is read by one task.
     """
     (
         df.write.format("csv")
         .options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("quoteAll", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
