@@ -103,3 +103,11 @@ def test_latest_snapshot_skips_half_written_ones(spark, tmp_path):
 def test_country_year_mean_stream_equals_batch(spark, waves):
     run = replay(spark, waves, lambda s, r, c: jobs.country_year_mean_stream(s, f"{r}/means", c))
     assert_same_rows(jobs.latest_snapshot(spark, f"{run}/means").collect(), country_year_mean(spark, waves[0]).collect())
+
+
+def test_a_table_without_newer_deltas_is_read_as_it_was_folded(spark, waves, capsys):
+    root = replay(spark, waves, lambda s, r, c: jobs.curate_stream(s, f"{r}/curated", c, compact_every=1))
+    table = jobs.curated_table(spark, f"{root}/curated")
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert table.count() == table.select("country", "area_code", "year").distinct().count() > 0

@@ -110,6 +110,8 @@ def curated_table(spark: SparkSession, table: str) -> DataFrame:
     if base is None:
         return C.latest_per_key(deltas.drop("batch_id"))
     path, upto = base
+    if all(int(d.rsplit("batch_id=", 1)[1]) <= upto for d in list_dirs(spark, f"{table}/deltas") if "batch_id=" in d):
+        return spark.read.parquet(path)
     newer = deltas.where(F.col("batch_id") > upto).drop("batch_id")
     return C.upsert_latest(spark.read.parquet(path), newer)
 
