@@ -73,3 +73,12 @@ def test_equal_missing_values_are_no_change(spark):
     df = spark.createDataFrame(rows, SCHEMA + ", v double, w int")
     got = versions(df, ["remarks", "v", "w"]).orderBy("version_no").collect()
     assert [(r.record_id, r.valid_from, r.valid_to, r.changed_columns) for r in got] == [(1, at(0), at(1), []), (2, at(1), at(1), []), (3, at(1), None, ["remarks", "v"])]
+
+
+def test_first_rows_are_stored_without_looking_for_known_ones(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "c", f"a{i % 5}", 2001, at(i), "x") for i in range(10)], SCHEMA)
+    table, read, looked = KeyedTable(spark, new_run_dir(spark, "test-first"), rows.schema, 4), KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", lambda self, *buckets: looked.append(buckets) or read(self, *buckets))
+    assert table.merge(rows) and not looked
+    assert sorted(r.record_id for r in table.read().collect()) == [5, 6, 7, 8, 9]
+    assert table.merge(rows) == []

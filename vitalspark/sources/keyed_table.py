@@ -78,6 +78,11 @@ class KeyedTable:
         bucket = self._bucket()
         newest = materialized(latest_per_key(rows.select(*self.schema.names), self.key, self.order).withColumn(BUCKET, bucket))
         reached = {r[0] for r in newest.select(BUCKET).distinct().collect()}
+        if reached.isdisjoint(self.folders()):
+            # Nothing is stored there yet, so every row is news and there is nothing to join.
+            if reached:
+                self._write(newest, len(reached))
+            return sorted(reached)
         known = self.read(reached).select(*self.key, F.struct(*self.order).alias("__known"))
         is_news = F.col("__known").isNull() | (F.struct(*self.order) > F.col("__known"))
         news = newest.join(known, list(self.key), "left").where(is_news).select(*newest.columns)
