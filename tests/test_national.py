@@ -129,3 +129,13 @@ def test_refreshed_table_equals_one_built_from_all_records(spark):
     assert {k for k in again if again[k] != written.get(k)} == touched
     folders = table.figures.folders()
     assert table.take_in(late).count() == 0 and table.figures.folders() == folders
+
+
+def test_series_are_completed_with_a_single_shuffle(spark, capsys):
+    rows = spark.createDataFrame([("a", 2000, "X", 1.0), ("a", 2002, "X", 3.0), ("b", 2001, None, 5.0)], "area string, year int, country string, v double")
+    done = H.completed_series(rows, "area", "year", 2000, 2002, ["v"], ["country"])
+    done.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted((r.area, r.year, r.country, r.v) for r in done.collect()) == [
+        ("a", 2000, "X", 1.0), ("a", 2001, "X", 2.0), ("a", 2002, "X", 3.0), ("b", 2000, None, 5.0), ("b", 2001, None, 5.0), ("b", 2002, None, 5.0),
+    ]

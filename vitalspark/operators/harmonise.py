@@ -111,7 +111,8 @@ def completed_series(df: DataFrame, key: str, time: str, first: int, last: int,
     shuffle, and the windows that follow use the same partitions.
     """
     span = df.where(F.col(time).between(first, last))
-    rows = span.groupBy(key, *keep).agg(F.map_from_entries(F.collect_list(F.struct(F.col(time), F.struct(*[q(v) for v in values])))).alias("rows"))
+    # Grouped by the key alone: the windows below could not use partitions by more columns.
+    rows = span.groupBy(key).agg(*[F.first(c).alias(c) for c in keep], F.map_from_entries(F.collect_list(F.struct(F.col(time), F.struct(*[q(v) for v in values])))).alias("rows"))
     every = rows.select(key, *keep, "rows", F.explode(F.sequence(F.lit(first), F.lit(last))).alias(time))
     stored = F.try_element_at("rows", F.col(time))
     grid = every.select(key, *keep, time, stored.isNotNull().alias("is_recorded"), *[stored[v].alias(v) for v in values])
