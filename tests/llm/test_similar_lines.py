@@ -73,3 +73,22 @@ def test_long_lines_that_only_share_rare_words_are_told_apart_without_their_text
     removed = {r.doc_id for r in line_report(docs).collect() if r.n_removed}
     assert removed == set(range(40, 60))
     assert sum(compared) <= len(copies)
+
+
+def test_few_long_lines_with_a_common_rare_word_are_looked_up(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    lines = [["rare", *rng.sample(words, 150)] for _ in range(60)]
+    lines.append([*lines[0][:-1], "new"])
+    docs = spark.createDataFrame([(i, " ".join([*line, f"own{i}"])) for i, line in enumerate(lines)], "doc_id long, text string")
+    looked_up, stored = [], similar_lines.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "line-pairs":
+            looked_up.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_lines, "stored", counted)
+    assert [r.doc_id for r in line_report(docs).collect() if r.n_removed] == [60]
+    assert 1 <= sum(looked_up) <= 20
