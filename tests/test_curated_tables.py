@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitalspark.plans import curation
 from vitalspark.plans.curation_sql import PANEL_REVISION_HISTORY_SQL
 from vitalspark.session import new_run_dir
+from vitalspark.sources import keyed_table
 from vitalspark.sources.keyed_table import KeyedTable
 from vitalspark.sources.tables import panel
 
@@ -82,3 +83,14 @@ def test_first_rows_are_stored_without_looking_for_known_ones(spark, monkeypatch
     assert table.merge(rows) and not looked
     assert sorted(r.record_id for r in table.read().collect()) == [5, 6, 7, 8, 9]
     assert table.merge(rows) == []
+
+
+def test_stored_rows_with_one_per_key_are_merged_without_another_copy(spark, monkeypatch):
+    rows = lambda *values: spark.createDataFrame(values, "k string, v long, note string")
+    first = rows(("a", 1, "x"), ("b", 5, None), ("c", 2, "y"))
+    table = keyed_table.KeyedTable(spark, new_run_dir(spark, "test-merge"), first.schema, 4, ("k",), ("v",))
+    monkeypatch.setattr(keyed_table, "materialized", lambda df: pytest.fail("copied again"))
+    assert table.merge(first, one_per_key=True)
+    assert table.merge(first, one_per_key=True) == []
+    table.merge(rows(("a", 3, "new"), ("b", 4, "older"), ("d", 1, "more")), one_per_key=True)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "new"), ("b", 5, None), ("c", 2, "y"), ("d", 1, "more")]

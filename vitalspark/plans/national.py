@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import harmonise as H
 from vitalspark.operators.curate import latest_per_key
-from vitalspark.operators.sizing import materialized
+from vitalspark.operators.sizing import compacted, materialized
 from vitalspark.plans.curation import write_table
 from vitalspark.plans.prepare import FEATURES, LABEL, STATUS_CODE
 from vitalspark.session import new_run_dir
@@ -116,7 +116,7 @@ class NationalTable:
         The figures are written before the records they come from. A refresh that was
         interrupted in between is repeated in full when the same records are taken in again.
         """
-        news = materialized(H.conformed_records(H.screened_records(records, self.registry), self.listed))
+        news = compacted(H.conformed_records(H.screened_records(records, self.registry), self.listed), "news")
         reached = self.current.buckets_of(news)
         stored = self.current.read(reached)
         order = F.struct(*self.current.order)
@@ -126,7 +126,10 @@ class NationalTable:
         is_new = F.col("known").isNull()
         touched = materialized(changed.groupBy(*COUNTRY_YEAR).agg(F.count_if(is_new).alias("n_added"), F.count_if(~is_new).alias("n_replaced")))
 
-        rows = latest_per_key(stored.unionByName(news), H.AREA_YEAR).join(touched, list(COUNTRY_YEAR), "left_semi")
+        # Where nothing is stored yet, the news are all there is, with one row per area and year.
+        all_new = self.current.folders().keys().isdisjoint(reached)
+        current = news if all_new else latest_per_key(stored.unionByName(news), H.AREA_YEAR)
+        rows = current.join(touched, list(COUNTRY_YEAR), "left_semi")
         before = self.figures.read(reached)
         refreshed = before.agg(F.coalesce(F.max("refreshed"), F.lit(0))).first()[0] + 1
         after = materialized(country_year_means(rows, self.registry).withColumn("refreshed", F.lit(refreshed).cast("long")))
@@ -136,7 +139,7 @@ class NationalTable:
             .select(*COUNTRY_YEAR, "n_added", "n_replaced", "n_areas", "life_before", "life_after")
         )
         self.figures.merge(after)
-        self.current.merge(news)
+        self.current.merge(news, one_per_key=True)
         return report
 
 

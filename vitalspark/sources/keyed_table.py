@@ -68,15 +68,19 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*(self.near or self.key)), F.lit(self.buckets)).cast("int")
 
-    def merge(self, rows: DataFrame) -> list[int]:
+    def merge(self, rows: DataFrame, one_per_key: bool = False) -> list[int]:
         """Take in ``rows``; return the buckets that were rewritten for it.
 
         A row counts if its key is new or its order is greater than that of the
         stored row. Rows with NULL in the key are left out. Merging the same
-        rows again rewrites nothing.
+        rows again rewrites nothing. Stored ``rows`` known to have one row per key, and no
+        NULL in it, are taken as they are (``one_per_key``).
         """
         bucket = self._bucket()
-        newest = materialized(latest_per_key(rows.select(*self.schema.names), self.key, self.order).withColumn(BUCKET, bucket))
+        newest = rows.select(*self.schema.names)
+        if not one_per_key:
+            newest = materialized(latest_per_key(newest, self.key, self.order))
+        newest = newest.withColumn(BUCKET, bucket)
         reached = {r[0] for r in newest.select(BUCKET).distinct().collect()}
         if reached.isdisjoint(self.folders()):
             # Nothing is stored there yet, so every row is news and there is nothing to join.
