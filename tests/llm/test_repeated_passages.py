@@ -1,11 +1,13 @@
 """Removed bytes against looking up every window of every document."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from vitalspark.llm.repeated_passages import GROUP_ROWS, LENGTH, without_repeated_passages
+from vitalspark.llm.repeated_passages import GROUP_ROWS, LENGTH, _anchors, without_repeated_passages
 
 
 def expected(texts):
@@ -40,3 +42,15 @@ def test_removal_matches_every_window(spark, group_rows):
     got = sorted((r.doc_id or -1, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_passages(docs, group_rows).collect())
     assert got == sorted((i or -1, *want) for (i, _, _), want in zip(rows, expected([t for _, t, _ in rows])))
     assert without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_anchors_of_many_texts_take_little_memory():
+    rng = random.Random(4)
+    texts = [rng.randbytes(1500).hex() for _ in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    docs = {d for found in _anchors([batch]) for d in found.column("doc").to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert docs == set(range(len(texts)))
+    assert peak < 20 * batch.nbytes
