@@ -2,10 +2,14 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalspark.llm import byte_pairs, token_lengths
+from vitalspark.llm.packing import pack
 from vitalspark.llm.vocabulary import encoding, shared_ranks
 
 TEXTS = [
@@ -37,6 +41,20 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, monkeypatch, chunk)
     assert byte_pairs.decode(byte_pairs.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_a_chunk_is_put_in_order_in_little_memory():
+    places = [np.arange(i, i + 400, dtype=np.uint32) % 1000 for i in range(5000)]
+    documents = pa.table({"doc_id": range(5000), "places": pa.array([pack(p) for p in places], pa.binary())})
+    column = lambda values: pa.array([pack(np.asarray(values, np.uint32))], pa.binary())
+    words = pa.table({"numbers": column(range(1000)), "sizes": column([1] * 1000), "ids": column(range(7, 1007))})
+    tracemalloc.start()
+    ordered = byte_pairs._in_order(documents, words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ordered.column("doc_id").to_pylist() == list(range(5000))
+    assert all(ordered.column("ids")[i].as_py() == (places[i] + 7).tolist() for i in (0, 499, 500, 4999))
+    assert peak < ordered.nbytes
+
+
 def test_histogram_answers_every_limit(spark, monkeypatch):
     monkeypatch.setattr(token_lengths, "BLOCK", 16)
     ranks = shared_ranks(spark)
