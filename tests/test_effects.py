@@ -121,3 +121,12 @@ def test_boosted_trees_beat_the_straight_line(spark, base):
     spread = {m: r.rmse**2 / (1 - r.r2) for m, r in got.items()}
     assert spread["ols"] == pytest.approx(spread["boosted_trees"], rel=1e-9)
     assert (got["ols"].n_train, got["ols"].n_test) == (got["boosted_trees"].n_train, got["boosted_trees"].n_test)
+
+
+def test_trees_read_few_rows_per_task(spark, base, monkeypatch):
+    monkeypatch.setattr(effects, "TASK_ROWS", 50)
+    tables = []
+    monkeypatch.setattr(effects, "moments_by_group", lambda rows, *_: tables.append(rows) or {})
+    effects.compare_boosted_trees(spark, base)
+    sizes = [r["count"] for r in tables[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 500 and max(sizes) < 100
