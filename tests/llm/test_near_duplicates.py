@@ -91,6 +91,30 @@ def test_lower_similarities_find_their_pairs(spark):
     assert near_duplicates.band_rows(0.8) == 4 and near_duplicates.band_rows(0.5) == 2
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(2000)]
+    base = rng.choices(words, k=150)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 500):
+        own = list(base)
+        for place in rng.sample(range(150), rng.randrange(1, 12)):
+            own[place] = rng.choice(words)
+        rows.append((i, " ".join(own)))
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return linked(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    bags = {i: bag(t) for i, t in rows}
+    edges = [(a, b) for a in bags for b in range(a) if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    assert {r.doc_id: r.class_id for r in got} == classes(edges, bags)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_signatures_estimate_the_weighted_similarity():
     rng = np.random.default_rng(7)
     keys = np.arange(60, dtype=np.uint64) * np.uint64(977)
